@@ -7,8 +7,11 @@ garbage into a struct of nulls, ``try_parse_json`` ignores trailing text), so th
 combines two built-in parsers:
 
 * ``try_parse_json(text)`` is strict about syntax and rejects duplicate keys;
-* ``json_array_length('[' || text || ',0]') = 2`` holds only when ``text`` is exactly one
-  JSON value, because any trailing text either breaks the array or changes its length.
+* ``json_array_length('[' || text || ']') = 1`` and ``json_array_length('[' || text || ',0]') = 2``
+  hold together only when ``text`` is exactly one JSON value: after the first value the
+  first test needs a closing bracket and the second a comma, so both pass only when
+  nothing follows the value. (Each test alone can be fooled by trailing text that
+  closes the array itself, such as ``{"a":1}]`` or ``{"a":1},0]``.)
 
 Typed fields come from the parsed VARIANT, with the JSON type checked first so that a
 ``user_id`` written as a string, or an ``amount`` written as text, is null rather than
@@ -51,7 +54,8 @@ def trim_ws(text: Column) -> Column:
 
 def line_status(text: Column, doc: Column) -> Column:
     """Classify trimmed ``text`` whose strict parse is ``doc``: blank, valid, not_object or malformed."""
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    one_value = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                 & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
     parsed = doc.isNotNull() & one_value
     return (F.when(text == "", F.lit(BLANK))
             .when(parsed & text.startswith("{"), F.lit(VALID))

@@ -23,6 +23,7 @@ from eventlake.operators.events import (EVENT_COLUMNS, assert_strict, filter_eve
                                         invalid_lines, parse_lines, processed_events,
                                         quarantine, run_counts, validation_report,
                                         valid_events)
+from eventlake.metrics import observed_metrics
 from eventlake.operators.sequence import with_sequence
 from eventlake.session import new_run_dir, table_path
 from eventlake.sources import catalog
@@ -49,6 +50,7 @@ def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- building blocks
 
+
 @dataclass
 class ExtractResult:
     signups: DataFrame
@@ -76,7 +78,13 @@ def extract_signups(lines: DataFrame, processed_root: str, strict: bool = False,
     found = filter_events(parsed.where(F.col("status") == VALID), event)
     target = f"{processed_root.rstrip('/')}/{event}s"
     write_json_array(found.select("line_id", "raw"), target, shards=shards)
-    metrics = counter.get
+    metrics = observed_metrics(counter)
+    if metrics is None:
+        # Adaptive execution drops the observed node when nothing matched; count directly.
+        metrics = parse_lines(lines).agg(
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if((F.col("status") == VALID) & (F.col("event") == event)).alias("found"),
+        ).collect()[0].asDict()
     q_path = None
     if not strict:
         q_path = f"{processed_root.rstrip('/')}/_quarantine/{event}s"

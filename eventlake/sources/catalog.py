@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.metrics import observed_count
+
 
 def quote_ident(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
@@ -63,7 +65,7 @@ def load_table(df: DataFrame, name: str, location: str, mode: str = "overwrite",
     observed = df.observe(counter, F.count(F.lit(1)).alias("rows"))
     observed.write.insertInto(name, overwrite=(mode == "overwrite"))
     spark.catalog.refreshTable(name)
-    return int(counter.get["rows"])
+    return observed_count(counter, "rows", df)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

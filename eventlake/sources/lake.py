@@ -9,12 +9,15 @@ both layouts work: prefixes of one bucket (``s3a://lake/raw``) or a bucket per z
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from eventlake.metrics import observed_count
+
 log = logging.getLogger(__name__)
 
 ZONES = ("raw", "processed", "curated")
@@ -59,13 +62,13 @@ def publish(df: DataFrame, zones: LakeZones, zone: str, dataset: str, fmt: str =
             partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> int:
     """Write ``df`` to ``zone/dataset`` (overwriting) and return the rows written,
     counted during the write."""
-    counter = Observation(f"publish_{zone}_{dataset}")
+    counter = Observation(f"publish_{zone}_{dataset}_{uuid.uuid4().hex[:8]}")
     observed = df.observe(counter, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(zones.path(zone, dataset))
-    return int(counter.get["rows"])
+    return observed_count(counter, "rows", df)
 
 
 def inventory(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

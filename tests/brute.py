@@ -21,13 +21,18 @@ def _no_dupes(pairs):
     return dict(pairs)
 
 
+def _reject_constant(name):
+    raise ValueError(f"not JSON: {name}")
+
+
 def classify(line: str):
     """(status, object or None) for one raw line."""
     text = line.strip()
     if text == "":
         return "blank", None
     try:
-        value = json.loads(text, object_pairs_hook=_no_dupes, parse_float=Decimal)
+        value = json.loads(text, object_pairs_hook=_no_dupes, parse_float=Decimal,
+                           parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return "malformed", None
     if not isinstance(value, dict):
