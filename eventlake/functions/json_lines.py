@@ -118,12 +118,17 @@ def utc_date(ts: Column) -> Column:
 def classify_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``raw`` (trimmed text), ``doc`` (strict VARIANT parse or null) and ``status``.
 
-    The parse runs once per line: ``doc`` is materialised in its own projection and the
-    status reuses it.
+    Each line is trimmed, parsed and checked exactly once. The three columns come out of
+    a one-element ``inline``: the optimizer cannot push a later filter on ``status``
+    below a generator, so the filter reads the computed column instead of inlining
+    (and re-running) the parse and the checks.
     """
-    staged = lines.withColumn("raw", trim_ws(F.col(text_col)))
-    staged = staged.withColumn("doc", F.try_parse_json(F.col("raw")))
-    return staged.withColumn("status", line_status(F.col("raw"), F.col("doc")))
+    keep = [F.col(c) for c in lines.columns]
+    staged = lines.withColumn("_raw", trim_ws(F.col(text_col)))
+    staged = staged.withColumn("_doc", F.try_parse_json(F.col("_raw")))
+    once = F.struct(F.col("_raw").alias("raw"), F.col("_doc").alias("doc"),
+                    line_status(F.col("_raw"), F.col("_doc")).alias("status"))
+    return staged.select(*keep, F.inline(F.array(once)))
 
 
 def typed_columns(doc: Column) -> list[Column]:

@@ -15,14 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.json_lines import VALID
+from eventlake.functions.json_lines import BLANK, MALFORMED, NOT_OBJECT, VALID
 from eventlake.functions.messages import (message_attributes, message_key,
                                           with_defaults_columns)
 from eventlake.operators import activity, attribution
-from eventlake.operators.events import (EVENT_COLUMNS, assert_strict, filter_events,
-                                        invalid_lines, parse_lines, processed_events,
-                                        quarantine, run_counts, validation_report,
-                                        valid_events)
+from eventlake.operators.events import (EVENT_COLUMNS, StrictScanError, filter_events,
+                                        invalid_lines, parse_lines, run_counts,
+                                        validation_report, valid_events)
 from eventlake.metrics import observed_metrics
 from eventlake.operators.sequence import with_sequence
 from eventlake.session import new_run_dir, table_path
@@ -60,53 +59,97 @@ class ExtractResult:
     quarantine_path: str | None
 
 
+EXTRACT_SCHEMA = ("line_id bigint, event string, user_id bigint, country string, email string, "
+                  "item_id string, amount decimal(18,2), ts timestamp, raw string, source_file string, "
+                  "line_no bigint, line string, reason string, landed_at timestamp, kind string")
+
+
+def _first_bad(rejected: DataFrame) -> dict | None:
+    row = rejected.agg(F.min(F.struct("source_file", "line_no", "reason")).alias("f")).collect()[0]["f"]
+    return row.asDict() if row is not None else None
+
+
 def extract_signups(lines: DataFrame, processed_root: str, strict: bool = False,
                     event: str = "signup", shards: int | None = None) -> ExtractResult:
     """Keep one event type and publish it as JSON array files under the processed zone.
 
-    ``strict`` aborts on any blank or malformed line, naming the first; otherwise bad
-    non-blank lines are set aside under ``_quarantine`` with their line id. The arrays
-    are built from each line's trimmed text, so unknown keys survive. Lines read and
-    signups found are counted while writing, with no extra scan.
+    One pass over the lines writes the matching events and the rejected lines together,
+    partitioned by ``kind`` (``match`` / ``rejected``), counting lines read and matches
+    on the way. The arrays are then built from the matching rows' trimmed text, so
+    unknown keys survive. By default malformed lines are set aside (``kind=rejected``,
+    with line id and reason) and blank lines skipped; ``strict`` also rejects blank lines
+    and aborts, naming the first bad file and line, before any array is written.
     """
-    if strict:
-        assert_strict(lines)
+    spark = lines.sparkSession
+    root = processed_root.rstrip("/")
+    split_path = f"{root}/_extract/{event}s"
     counter = Observation(f"extract_{uuid.uuid4().hex[:8]}")
+    status = F.col("status")
+    bad = [MALFORMED, NOT_OBJECT, BLANK] if strict else [MALFORMED, NOT_OBJECT]
+    kind = (F.when((status == VALID) & (F.col("event") == event), F.lit("match"))
+            .when(status.isin(*bad), F.lit("rejected")))
     parsed = parse_lines(lines).observe(
         counter, F.count(F.lit(1)).alias("lines_read"),
-        F.count_if((F.col("status") == VALID) & (F.col("event") == event)).alias("found"))
-    found = filter_events(parsed.where(F.col("status") == VALID), event)
-    target = f"{processed_root.rstrip('/')}/{event}s"
-    write_json_array(found.select("line_id", "raw"), target, shards=shards)
+        F.count_if((status == VALID) & (F.col("event") == event)).alias("found"))
+    rejected = kind == "rejected"
+    (parsed.select("line_id", *EVENT_COLUMNS, "raw", "source_file", "line_no",
+                   F.when(rejected, F.col("line")).alias("line"),
+                   F.when(rejected, status).alias("reason"), "landed_at", kind.alias("kind"))
+     .where(F.col("kind").isNotNull())
+     .write.mode("overwrite").partitionBy("kind").parquet(split_path))
+    split = spark.read.schema(EXTRACT_SCHEMA).parquet(split_path)
+    if strict:
+        first = _first_bad(split.where(F.col("kind") == "rejected"))
+        if first is not None:
+            raise StrictScanError(f"{first['reason']} line in {first['source_file']} at line {first['line_no']}")
+    matched = split.where(F.col("kind") == "match")
+    target = f"{root}/{event}s"
+    write_json_array(matched.select("line_id", "raw"), target, shards=shards)
     metrics = observed_metrics(counter)
     if metrics is None:
         # Adaptive execution drops the observed node when nothing matched; count directly.
-        metrics = parse_lines(lines).agg(
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count_if((F.col("status") == VALID) & (F.col("event") == event)).alias("found"),
-        ).collect()[0].asDict()
-    q_path = None
-    if not strict:
-        q_path = f"{processed_root.rstrip('/')}/_quarantine/{event}s"
-        quarantine(lines).write.mode("overwrite").parquet(q_path)
-    return ExtractResult(found.select("line_id", *EVENT_COLUMNS, "raw"),
+        metrics = {"lines_read": lines.count(), "found": matched.count()}
+    return ExtractResult(matched.select("line_id", *EVENT_COLUMNS, "raw"),
                          int(metrics.get("lines_read", 0)), int(metrics.get("found", 0)),
-                         target, q_path)
+                         target, f"{split_path}/kind=rejected")
+
+
+INGEST_SCHEMA = PROCESSED_EVENTS_SCHEMA + ", line_no bigint, line string, reason string, kind string"
 
 
-def ingest_events(lines: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid lines as the processed events table, partitioned by UTC event date.
+def ingest_events(lines: DataFrame, table_root: str) -> DataFrame:
+    """Write the processed events table and the quarantine in one pass over the lines.
 
-    Only the event dates present in this input are rewritten (dynamic partition
-    overwrite), so reruns are idempotent and other days stay. Bad non-blank lines go to
-    the quarantine table; blank lines are skipped. Returns the table as written.
+    The output is partitioned by ``kind`` (``events`` for valid lines, ``quarantine``
+    for malformed ones with line id, file, line number and text) and then by UTC
+    ``event_date``. Blank lines are skipped. Only the partitions present in this input
+    are rewritten (dynamic partition overwrite), so reruns give the same rows and other
+    days stay. Returns the processed events (``kind=events``).
     """
-    (processed_events(lines).select(*PROCESSED_EVENT_COLUMNS)
+    parsed = parse_lines(lines)
+    status = F.col("status")
+    kind = (F.when(status == VALID, F.lit("events"))
+            .when(status.isin(MALFORMED, NOT_OBJECT), F.lit("quarantine")))
+    bad = kind == "quarantine"
+    (parsed.select(*PROCESSED_EVENT_COLUMNS, "line_no",
+                   F.when(bad, F.col("line")).alias("line"), F.when(bad, status).alias("reason"),
+                   kind.alias("kind"))
+     .where(F.col("kind").isNotNull())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(events_path))
-    quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
-    spark = lines.sparkSession
-    return spark.read.schema(PROCESSED_EVENTS_SCHEMA).parquet(events_path).select(*PROCESSED_EVENT_COLUMNS)
+     .partitionBy("kind", "event_date").parquet(table_root))
+    return read_processed_events(lines.sparkSession, table_root)
+
+
+def read_processed_events(spark: SparkSession, table_root: str) -> DataFrame:
+    """The processed events written by ``ingest_events``."""
+    return (spark.read.schema(INGEST_SCHEMA).parquet(table_root)
+            .where(F.col("kind") == "events").select(*PROCESSED_EVENT_COLUMNS))
+
+
+def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
+    return (spark.read.schema(INGEST_SCHEMA).parquet(table_root)
+            .where(F.col("kind") == "quarantine")
+            .select("line_id", "source_file", "line_no", "reason", "line"))
 
 
 def sales_from_events(events: DataFrame) -> DataFrame:
@@ -151,8 +194,7 @@ def line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "raw_event_ingest")
-    return ingest_events(lines_of(spark, data_dir), f"{root}/processed/events",
-                         f"{root}/processed/_quarantine/events")
+    return ingest_events(lines_of(spark, data_dir), f"{root}/processed/events")
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +202,10 @@ def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_country_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export sales by country as CSV and return the rows as exported."""
     zones = LakeZones.under_prefix(new_run_dir(spark, "sales_by_country_export"))
-    events = events_of(spark, data_dir)
-    export_sales(events, zones.processed)
-    return sales_from_events(events)
+    path = export_sales(events_of(spark, data_dir), zones.processed)
+    return read_sales_csv(spark, path, infer=False)
 
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,10 +235,12 @@ def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_per_sales_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales CSV joined to the events on country: events with a user per sales country.
 
-    Events are pre-aggregated per country before the join, so the join is tiny.
+    The lines are parsed once into the processed events table, which both the export
+    and the count read. Events are pre-aggregated per country before the join, so the
+    join is tiny.
     """
     zones = LakeZones.under_prefix(new_run_dir(spark, "events_per_sales_country"))
-    events = events_of(spark, data_dir)
+    events = ingest_events(lines_of(spark, data_dir), zones.path("processed", "events"))
     path = export_sales(events, zones.processed)
     sales = read_sales_csv(spark, path, infer=False).select("country")
     per_country = (events.where(F.col("country").isNotNull())

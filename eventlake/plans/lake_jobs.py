@@ -17,8 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from eventlake.operators import activity
 from eventlake.operators import lake_objects as L
 from eventlake.operators.events import filter_events
-from eventlake.plans.event_jobs import (PROCESSED_EVENTS_SCHEMA, extract_signups, ingest_events,
-                                        read_sales_csv, sales_from_events)
+from eventlake.plans.event_jobs import ingest_events, read_sales_csv, sales_from_events
 from eventlake.session import new_run_dir, table_path
 from eventlake.sources.files import (export_csv, read_event_lines, read_json_array, read_table,
                                      write_json_array)
@@ -42,7 +41,13 @@ class DatasetSpec:
 
 def refresh_zones(spark: SparkSession, input_path: str, zones: LakeZones) -> DataFrame:
     """Run the three zones from landed lines at ``input_path``; one row per dataset written
-    with its row count. A missing input is logged and skipped (no rows)."""
+    with its row count. A missing input is logged and skipped (no rows).
+
+    raw/events: the lines as text, untouched (blank and malformed lines included);
+    processed/events: the typed events (with their quarantine), parsed once;
+    processed/signups: JSON arrays of the signups; curated/event_activity (Parquet) and
+    curated/sales_by_country (CSV), both read from the processed events.
+    """
     try:
         lines = read_event_lines(spark, input_path)
     except AnalysisException:
@@ -51,17 +56,14 @@ def refresh_zones(spark: SparkSession, input_path: str, zones: LakeZones) -> Dat
     counts: list[tuple[str, str, int]] = []
     counts.append(("raw", "events", publish(lines.select(F.col("line").alias("value")), zones,
                                            "raw", "events", fmt="text")))
-    events_path = zones.path("processed", "events")
-    ingest_events(lines, events_path, zones.path("processed", "_quarantine/events"))
-    events = spark.read.schema(PROCESSED_EVENTS_SCHEMA).parquet(events_path)
+    events = ingest_events(lines, zones.path("processed", "events"))
     counts.append(("processed", "events", events.count()))
     signups = filter_events(events, "signup")
     write_json_array(signups.select("line_id", "raw"), zones.path("processed", "signups"))
     counts.append(("processed", "signups", signups.count()))
     counts.append(("curated", "event_activity",
                    publish(activity.event_activity(events), zones, "curated", "event_activity")))
-    sales = sales_from_events(events)
-    export_csv(sales, zones.path("curated", "sales_by_country"))
+    export_csv(sales_from_events(events), zones.path("curated", "sales_by_country"))
     counts.append(("curated", "sales_by_country",
                    read_sales_csv(spark, zones.path("curated", "sales_by_country"), infer=False).count()))
     return spark.createDataFrame(counts, "zone string, dataset string, n_rows bigint")
@@ -106,18 +108,13 @@ def check_datasets(spark: SparkSession, specs: list[DatasetSpec], min_rows: int
 
 
 def dataset_checks(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
-    """Produce the pipeline's outputs, then check each of them."""
+    """Produce the pipeline's outputs with the zone refresh, then check each of them."""
     zones = LakeZones.under_prefix(new_run_dir(spark, "dataset_checks"))
-    lines = read_event_lines(spark, table_path(data_dir, "event_lines"))
-    extract_signups(lines, zones.processed)
-    ingest_events(lines, zones.path("processed", "events"), zones.path("processed", "_quarantine/events"))
-    events = spark.read.schema(PROCESSED_EVENTS_SCHEMA).parquet(zones.path("processed", "events"))
-    publish(activity.event_activity(events), zones, "curated", "event_activity")
-    export_csv(sales_from_events(events), zones.path("processed", "sales_by_country"))
+    refresh_zones(spark, table_path(data_dir, "event_lines"), zones)
     specs = [DatasetSpec("signups", zones.path("processed", "signups"), "json_array"),
-             DatasetSpec("events", zones.path("processed", "events"), "parquet"),
+             DatasetSpec("events", zones.path("processed", "events") + "/kind=events", "parquet"),
              DatasetSpec("event_activity", zones.path("curated", "event_activity"), "parquet"),
-             DatasetSpec("sales_by_country", zones.path("processed", "sales_by_country"), "csv")]
+             DatasetSpec("sales_by_country", zones.path("curated", "sales_by_country"), "csv")]
     return check_datasets(spark, specs, min_rows)
 
 

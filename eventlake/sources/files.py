@@ -20,6 +20,19 @@ class MissingInputError(FileNotFoundError):
     """Raised when a required input path does not exist."""
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    A small table stored as one file with one row group scans as a single task; spreading
+    it round-robin lets every core parse. Large inputs already have many splits and are
+    returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """A Parquet table; ``columns`` prunes the scan to what the job needs."""
     df = spark.read.parquet(path)
@@ -27,8 +40,11 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed raw lines: ``line_id, source_file, line_no, line, landed_at``."""
-    return read_table(spark, path, LINE_COLUMNS)
+    """Landed raw lines: ``line_id, source_file, line_no, line, landed_at``.
+
+    Parsing is the costly step, so a small input is spread over all cores first.
+    """
+    return spread_small_input(read_table(spark, path, LINE_COLUMNS))
 
 
 def write_lines_as_jsonl(lines: DataFrame, path: str, text_col: str = "line") -> None:
