@@ -32,7 +32,9 @@ def sales_by_account_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_accounts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge users' latest signups into the user table and swap the table atomically."""
     root = new_run_dir(spark, "user_accounts_upsert")
-    name = f"accounts_{uuid.uuid4().hex[:8]}.user_accounts"
+    database = f"accounts_{uuid.uuid4().hex[:8]}"
+    catalog.ensure_database(spark, database, f"{root}/{database}.db")
+    name = f"{database}.user_accounts"
     catalog.replace_table(accounts_of(spark, data_dir), name, f"{root}/user_accounts")
     source = A.latest_signups(filter_events(events_of(spark, data_dir), "signup"))
     merged = A.upsert_accounts(catalog.scan_table(spark, name), source)

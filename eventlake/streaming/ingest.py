@@ -24,10 +24,12 @@ LINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string,
 PROCESSED_COLUMNS = ["line_id", *EVENT_COLUMNS, "event_date", "source_file", "raw"]
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed lines as a stream, a bounded number of new files per micro-batch."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines as a stream; ``max_files_per_trigger`` bounds the new files per micro-batch."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (reader.schema(LINE_SCHEMA)
             .parquet(landing_dir))
 
 

@@ -29,9 +29,11 @@ PENDING_COLUMNS = ["message_id", "body", "sent_at", "attempts"]
 OUTPUT_KINDS = ("done", "dead", "retry", "stalled")
 
 
-def inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+def inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (reader.schema(MESSAGE_SCHEMA)
             .parquet(inbox_dir))
 
 

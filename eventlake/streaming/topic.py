@@ -16,9 +16,11 @@ MESSAGE_SCHEMA = ("topic string, msg_partition int, msg_offset bigint, msg_key s
                   "msg_value string, published_at timestamp")
 
 
-def topic_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+def topic_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (reader.schema(MESSAGE_SCHEMA)
             .parquet(topic_dir))
 
 
