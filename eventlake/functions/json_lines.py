@@ -29,13 +29,11 @@ VALID = "valid"
 NOT_OBJECT = "not_object"
 MALFORMED = "malformed"
 
-# The characters Python's str.strip() removes (str.isspace), as a Java regex class:
-# ASCII controls \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, NBSP, and the
-# Unicode space separators, line and paragraph separators.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\u000B\\f\\r\\u001C-\\u001F \\u0085\\u00A0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
+# White space as trimmed by the raw zone's producers: every character for which Python's
+# str.isspace() holds (ASCII controls \t \n \v \f \r, \x1c-\x1f, space, NEL, NBSP and
+# the Unicode space, line and paragraph separators), and the same set as a regex class.
+WHITESPACE_CHARS = tuple(c for c in map(chr, range(0x3001)) if c.isspace())
+WHITESPACE_CLASS = "[" + "".join(f"\\u{ord(c):04X}" for c in WHITESPACE_CHARS) + "]"
 
 # ISO-8601 date-time with seconds, optional fraction and a required zone (Z or +hh:mm).
 ISO_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
@@ -48,8 +46,14 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def trim_ws(text: Column) -> Column:
-    """Strip leading and trailing white space (the same set Python's ``strip`` uses)."""
-    return F.regexp_replace(text, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Strip leading and trailing white space (the same set Python's ``strip`` uses).
+
+    The regex only runs on the few lines that start or end with white space; the test
+    for that is two one-character lookups in a hash set.
+    """
+    edge = F.substring(text, 1, 1).isin(*WHITESPACE_CHARS) | F.substring(text, -1, 1).isin(*WHITESPACE_CHARS)
+    return F.when(edge, F.regexp_replace(text, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")) \
+        .otherwise(text)
 
 
 def line_status(text: Column, doc: Column) -> Column:

@@ -124,7 +124,9 @@ def ingest_events(lines: DataFrame, table_root: str) -> DataFrame:
     for malformed ones with line id, file, line number and text) and then by UTC
     ``event_date``. Blank lines are skipped. Only the partitions present in this input
     are rewritten (dynamic partition overwrite), so reruns give the same rows and other
-    days stay. Returns the processed events (``kind=events``).
+    days stay. Landed files are clustered by arrival time, so each task writes only the
+    one or two dates it holds; no shuffle is added before the write.
+    Returns the processed events (``kind=events``).
     """
     parsed = parse_lines(lines)
     status = F.col("status")

@@ -18,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.json_lines import VALID
 from eventlake.operators.attribution import earliest_first
-from eventlake.operators.events import EVENT_COLUMNS, parse_lines, processed_events, quarantine
+from eventlake.operators.events import EVENT_COLUMNS, parse_lines
+from eventlake.plans.event_jobs import INGEST_SCHEMA, ingest_events
 
 LINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string, landed_at timestamp"
 PROCESSED_COLUMNS = ["line_id", *EVENT_COLUMNS, "event_date", "source_file", "raw"]
+STREAMED_SCHEMA = INGEST_SCHEMA + ", batch_id bigint"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,26 +43,28 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def raw_ingest(lines: DataFrame, events_path: str, quarantine_path: str,
-               checkpoint: str) -> StreamingQuery:
-    """Parse arriving lines into the processed events table (partitioned by event date)
-    and quarantine invalid non-blank lines, one ``batch_id=<n>`` folder per batch."""
+def raw_ingest(lines: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+    """Parse arriving lines into the processed events table and its quarantine.
+
+    Each micro-batch is parsed once and written to its own ``batch_id=<n>`` folder (split
+    by ``kind`` and ``event_date`` as in the batch ingest); a replayed batch overwrites
+    its folder, so no line is written twice.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (processed_events(batch).select(*PROCESSED_COLUMNS)
-             .write.mode("overwrite").partitionBy("event_date")
-             .parquet(f"{events_path}/batch_id={batch_id}"))
-            quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        ingest_events(batch, f"{table_root.rstrip('/')}/batch_id={batch_id}")
 
     return (lines.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
+    """The processed events written by ``raw_ingest`` over all committed batches."""
+    return (spark.read.schema(STREAMED_SCHEMA).parquet(table_root)
+            .where(F.col("kind") == "events").select(*PROCESSED_COLUMNS))
+
+
 def signup_sink(lines: DataFrame, sink_path: str, checkpoint: str,
                 event: str = "signup") -> StreamingQuery:
     """Signups from arriving lines into a Parquet file sink (exactly once)."""

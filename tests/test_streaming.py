@@ -47,11 +47,12 @@ def test_ingest_and_sales_streams_survive_restart(spark, tmp_path):
         next_id += len(BATCHES[b])
 
     def start_ingest():
-        return ingest.raw_ingest(ingest.line_stream(spark, landing), str(tmp_path / "events"),
-                                 str(tmp_path / "quarantine"), str(tmp_path / "cp_ingest"))
+        return ingest.raw_ingest(ingest.line_stream(spark, landing, max_files_per_trigger=1),
+                                 str(tmp_path / "events"), str(tmp_path / "cp_ingest"))
 
     def start_sales():
-        return ingest.sales_by_country(ingest.line_stream(spark, landing), str(tmp_path / "sales"),
+        return ingest.sales_by_country(ingest.line_stream(spark, landing, max_files_per_trigger=1),
+                                       str(tmp_path / "sales"),
                                        str(tmp_path / "cp_sales"))
 
     ingest.run_available(start_ingest())
@@ -64,7 +65,7 @@ def test_ingest_and_sales_streams_survive_restart(spark, tmp_path):
     ingest.run_available(start_ingest())
 
     batch_lines = spark.createDataFrame(all_rows, LINE_SCHEMA)
-    streamed = spark.read.parquet(str(tmp_path / "events"))
+    streamed = ingest.read_ingested(spark, str(tmp_path / "events"))
     assert streamed.count() == streamed.select("line_id").distinct().count()
     expected = sorted(r["line_id"] for r in processed_events(batch_lines).collect())
     assert sorted(r["line_id"] for r in streamed.collect()) == expected
