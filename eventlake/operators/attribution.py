@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def earliest_first(ts: Column, country: Column, *tie_breaks: Column) -> Column:
@@ -124,3 +125,65 @@ def country_conflicts(signup_events: DataFrame) -> DataFrame:
     return (grouped.where(F.size("countries") > 1)
             .select("user_id", "n_signups", "countries",
                     F.col("_first._c").alias("first_country")))
+
+
+# ---------------------------------------------------------------- one-pass forms
+# When signups and purchases come from the same parsed events, one aggregation by user
+# replaces the two branches and the join: the input is scanned and parsed once, map-side
+# partial aggregation keeps a hot user to one row per task, and nothing is joined.
+
+def _is_signup() -> Column:
+    return (F.col("event") == "signup") & F.col("user_id").isNotNull()
+
+
+def _is_purchase() -> Column:
+    return (F.col("event") == "purchase") & F.col("user_id").isNotNull() & F.col("amount").isNotNull()
+
+
+def sales_by_country_from_events(events: DataFrame, drop_empty_country: bool = True) -> DataFrame:
+    """Sales by buyer country from typed events in one aggregation by user."""
+    per_user = (events.where(_is_signup() | _is_purchase())
+                .groupBy("user_id")
+                .agg(F.min(F.when(_is_signup(), earliest_first(F.col("ts"), F.col("country")))).alias("_first"),
+                     F.sum(F.when(_is_purchase(), F.col("amount"))).alias("_total")))
+    country = F.col("_first._c")
+    keep = F.col("_first").isNotNull() & country.isNotNull() & F.col("_total").isNotNull()
+    if drop_empty_country:
+        keep = keep & (country != "")
+    return (per_user.where(keep)
+            .groupBy(country.alias("country"))
+            .agg(F.sum("_total").cast("double").alias("total_amount")))
+
+
+def daily_sales_from_events(events: DataFrame) -> DataFrame:
+    """Daily sales by buyer country from typed events, parsing once.
+
+    The first aggregation is by (user, event date); the user's country is then the
+    minimum signup key over that user's dates, a window over at most one row per date
+    the user was active, never over their events.
+    """
+    is_purchase = _is_purchase() & F.col("ts").isNotNull()
+    per_day = (events.where(_is_signup() | is_purchase)
+               .groupBy("user_id", "event_date")
+               .agg(F.min(F.when(_is_signup(), earliest_first(F.col("ts"), F.col("country")))).alias("_k"),
+                    F.sum(F.when(is_purchase, F.col("amount"))).alias("_total"),
+                    F.count_if(is_purchase).alias("_n")))
+    country = F.min("_k").over(Window.partitionBy("user_id"))["_c"]
+    return (per_day.withColumn("country", country)
+            .where((F.col("_n") > 0) & F.col("country").isNotNull())
+            .groupBy("event_date", "country")
+            .agg(F.sum("_total").cast("double").alias("total_amount"),
+                 F.sum("_n").cast("bigint").alias("n_purchases")))
+
+
+def orphan_purchases_from_events(events: DataFrame) -> DataFrame:
+    """Users with purchases but no signup, in one aggregation by user."""
+    purchase = (F.col("event") == "purchase") & F.col("user_id").isNotNull()
+    per_user = (events.where(_is_signup() | purchase)
+                .groupBy("user_id")
+                .agg(F.count_if(_is_signup()).alias("_signups"),
+                     F.count_if(purchase).alias("n_purchases"),
+                     F.sum(F.when(purchase, F.col("amount"))).alias("_total")))
+    return (per_user.where((F.col("_signups") == 0) & (F.col("n_purchases") > 0))
+            .select("user_id", "n_purchases",
+                    F.coalesce(F.col("_total"), F.lit(0)).cast("decimal(18,2)").alias("total_amount")))

@@ -156,8 +156,7 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
 
 def sales_from_events(events: DataFrame) -> DataFrame:
     """Sales by country: purchases attributed to the buyer's earliest signup country."""
-    countries = attribution.user_countries(filter_events(events, "signup"))
-    return attribution.sales_by_country(filter_events(events, "purchase"), countries)
+    return attribution.sales_by_country_from_events(events)
 
 
 def export_sales(events: DataFrame, processed_root: str) -> str:
@@ -370,9 +369,7 @@ def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = events_of(spark, data_dir)
-    countries = attribution.user_countries(filter_events(events, "signup"))
-    return attribution.daily_sales_by_country(filter_events(events, "purchase"), countries)
+    return attribution.daily_sales_from_events(events_of(spark, data_dir))
 
 
 def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,9 +393,7 @@ def signup_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = events_of(spark, data_dir)
-    return attribution.orphan_purchases(filter_events(events, "purchase"),
-                                        filter_events(events, "signup"))
+    return attribution.orphan_purchases_from_events(events_of(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

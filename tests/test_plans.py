@@ -44,7 +44,9 @@ def test_sequence_numbers_range_partition_the_key(spark, small_dir):
     assert "rangepartitioning" in plan.lower()
 
 
-def test_sales_pre_aggregates_per_user_before_joining(spark, small_dir):
-    plan = plan_of(event_jobs.daily_sales_by_country(spark, small_dir))
-    first_join = plan.find("Join")
-    assert 0 < plan.find("HashAggregate") and first_join > 0
+@pytest.mark.parametrize("job", [event_jobs.daily_sales_by_country, event_jobs.orphan_purchases])
+def test_sales_parse_once_and_join_nothing(spark, small_dir, job):
+    plan = plan_of(job(spark, small_dir))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Generate") == 1
+    assert "Join" not in tree
