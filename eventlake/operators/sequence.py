@@ -22,16 +22,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventlake.session import shared_root
+
 _ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
 
 def with_sequence(df: DataFrame, keys: list[str], order: list[Column | str],
-                  name: str = "seq", num_partitions: int | None = None) -> DataFrame:
+                  name: str = "seq", num_partitions: int | None = None,
+                  checkpoint_input: bool = False) -> DataFrame:
     """Add column ``name``: the 0-based position of each row among rows with the same
     ``keys`` values, ordered by ``order``. ``order`` must make the order total (end it
     with a unique column) so that the result is deterministic. ``keys`` may be empty for
     one global numbering.
+
+    Range partitioning first runs a sampling job over its input, so an expensive input
+    (such as freshly parsed raw lines) would be computed twice. ``checkpoint_input``
+    writes the (narrow) input to the checkpoint folder once; the sampling job and the
+    shuffle then read it, and its lineage no longer reaches back to the parse.
     """
+    if checkpoint_input:
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     key_cols = [F.col(k) for k in keys]
     sort_cols = key_cols + order_cols

@@ -30,10 +30,11 @@ def assign_partition(key: Column, tie_break: Column, num_partitions: int) -> Col
         .otherwise(F.pmod(F.xxhash64(tie_break), F.lit(num_partitions))).cast("int")
 
 
-def with_offsets(messages: DataFrame, order_col: str, num_partitions: int | None = None) -> DataFrame:
+def with_offsets(messages: DataFrame, order_col: str, num_partitions: int | None = None,
+                 checkpoint_input: bool = False) -> DataFrame:
     """Gap-free offsets from 0 within each partition, in ``order_col`` order."""
     return with_sequence(messages, ["msg_partition"], [order_col], name="msg_offset",
-                         num_partitions=num_partitions)
+                         num_partitions=num_partitions, checkpoint_input=checkpoint_input)
 
 
 def group_positions(commits: DataFrame, group: str | None = None) -> DataFrame:

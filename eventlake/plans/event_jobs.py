@@ -300,7 +300,8 @@ def sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user positions from 0, ordered by ts (nulls last) then line id."""
     events = events_of(spark, data_dir).where(F.col("user_id").isNotNull())
     seq = with_sequence(events.select("line_id", "user_id", "ts"), ["user_id"],
-                        [F.col("ts").asc_nulls_last(), F.col("line_id")], name="seq")
+                        [F.col("ts").asc_nulls_last(), F.col("line_id")], name="seq",
+                        checkpoint_input=True)
     return seq.select("line_id", "user_id", "seq")
 
 

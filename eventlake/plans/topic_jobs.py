@@ -181,7 +181,7 @@ def publish_events(lines: DataFrame, topic_path: str, rejected_path: str,
         "line_id", message_key(F.col("doc")).alias("msg_key"), F.col("raw").alias("msg_value"))
     keyed = keyed.withColumn("msg_partition",
                              T.assign_partition(F.col("msg_key"), F.col("line_id"), num_partitions))
-    with_offsets = T.with_offsets(keyed, "line_id")
+    with_offsets = T.with_offsets(keyed, "line_id", checkpoint_input=True)
     published = with_offsets.select(
         F.lit(topic).alias("topic"), "msg_partition", "msg_offset", "msg_key", "msg_value",
         F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("published_at"),
