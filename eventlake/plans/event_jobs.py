@@ -408,3 +408,176 @@ def approx_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_active_users_approx(events_of(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their own names.
+# DuckDB's JSON reader accepts duplicate keys and NaN, which the jobs reject; the given
+# tables hold neither, and the tests cover those lines against a brute-force model.
+
+CLASSIFIED_LINES_SQL = r"""
+SELECT line_id, source_file, line_no, line, landed_at, raw_t, j AS t,
+       CASE WHEN raw_t = '' THEN 'blank'
+            WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN 'valid'
+            WHEN j IS NOT NULL THEN 'not_object'
+            ELSE 'malformed' END AS status
+FROM (SELECT *, CASE WHEN raw_t <> '' AND json_valid(raw_t) THEN raw_t END AS j
+      FROM (SELECT *, regexp_replace(line, '^[\s\x0b]+|[\s\x0b]+$', '', 'g') AS raw_t FROM event_lines))
+"""
+
+VALID_EVENTS_SQL = rf"""
+SELECT line_id, source_file, line_no, landed_at, t AS raw,
+       CASE WHEN json_type(t, '$.event') = 'VARCHAR' THEN json_extract_string(t, '$.event') END AS event,
+       CASE WHEN json_type(t, '$.user_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(t, '$.user_id') AS BIGINT) END AS user_id,
+       CASE WHEN json_type(t, '$.country') = 'VARCHAR' THEN json_extract_string(t, '$.country') END AS country,
+       CASE WHEN json_type(t, '$.email') = 'VARCHAR' THEN json_extract_string(t, '$.email') END AS email,
+       CASE WHEN json_type(t, '$.item_id') = 'VARCHAR' THEN json_extract_string(t, '$.item_id') END AS item_id,
+       CASE WHEN json_type(t, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(CAST(json_extract(t, '$.amount') AS VARCHAR) AS DECIMAL(18, 2)) END AS amount,
+       CASE WHEN json_type(t, '$.ts') = 'VARCHAR'
+             AND regexp_matches(json_extract_string(t, '$.ts'),
+                                '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$')
+            THEN TRY_CAST(json_extract_string(t, '$.ts') AS TIMESTAMPTZ) END AS ts
+FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'valid'
+"""
+
+EVENTS_WITH_DATE_SQL = f"""
+SELECT *, CAST(timezone('UTC', ts) AS DATE) AS event_date FROM ({VALID_EVENTS_SQL})
+"""
+
+FIRST_SIGNUP_SQL = f"""
+SELECT user_id, country, email, ts, line_id, n_signups, n_countries FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, country NULLS LAST, line_id) AS rn,
+           count(*) OVER (PARTITION BY user_id) AS n_signups,
+           count(DISTINCT country) OVER (PARTITION BY user_id) AS n_countries
+    FROM ({VALID_EVENTS_SQL}) WHERE event = 'signup' AND user_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+EVENT_ACTIVITY_SQL = f"""
+SELECT event, count(*) AS n_events, count(DISTINCT user_id) AS n_users
+FROM ({VALID_EVENTS_SQL}) GROUP BY event
+"""
+
+EVENT_COUNTS_SQL = f"""
+SELECT event, count(*) AS n FROM ({VALID_EVENTS_SQL}) GROUP BY event
+"""
+
+RUN_COUNTS_SQL = f"""
+SELECT count(*) AS lines_read,
+       count(*) FILTER (WHERE status = 'blank') AS blank,
+       count(*) FILTER (WHERE status IN ('malformed', 'not_object')) AS malformed,
+       count(*) FILTER (WHERE status = 'valid') AS valid,
+       count(*) FILTER (WHERE status = 'valid' AND json_type(t, '$.event') = 'VARCHAR'
+                        AND json_extract_string(t, '$.event') = 'signup') AS signups,
+       count(*) FILTER (WHERE status = 'valid' AND json_type(t, '$.event') = 'VARCHAR'
+                        AND json_extract_string(t, '$.event') = 'purchase') AS purchases
+FROM ({CLASSIFIED_LINES_SQL})
+"""
+
+INVALID_LINE_QUARANTINE_SQL = f"""
+SELECT line_id, source_file, line_no, status AS reason, line, landed_at
+FROM ({CLASSIFIED_LINES_SQL}) WHERE status <> 'valid'
+"""
+
+LINE_VALIDATION_REPORT_SQL = f"""
+SELECT source_file, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'blank') AS n_blank,
+       count(*) FILTER (WHERE status IN ('malformed', 'not_object')) AS n_malformed,
+       count(*) FILTER (WHERE status <> 'valid') = 0 AS strict_ok,
+       count(*) FILTER (WHERE status IN ('malformed', 'not_object')) = 0 AS tolerant_ok,
+       coalesce(min(line_no) FILTER (WHERE status IN ('malformed', 'not_object')),
+                min(line_no) FILTER (WHERE status = 'blank')) AS first_bad_line_no
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY source_file
+"""
+
+SALES_BY_COUNTRY_EXPORT_SQL = f"""
+SELECT f.country, CAST(sum(e.amount) AS DOUBLE) AS total_amount
+FROM ({VALID_EVENTS_SQL}) e JOIN ({FIRST_SIGNUP_SQL}) f USING (user_id)
+WHERE e.event = 'purchase' AND e.amount IS NOT NULL AND f.country IS NOT NULL AND f.country <> ''
+GROUP BY f.country
+"""
+
+DAILY_SALES_BY_COUNTRY_SQL = f"""
+SELECT e.event_date, f.country, CAST(sum(e.amount) AS DOUBLE) AS total_amount, count(*) AS n_purchases
+FROM ({EVENTS_WITH_DATE_SQL}) e JOIN ({FIRST_SIGNUP_SQL}) f USING (user_id)
+WHERE e.event = 'purchase' AND e.amount IS NOT NULL AND e.ts IS NOT NULL AND f.country IS NOT NULL
+GROUP BY e.event_date, f.country
+"""
+
+ATTRIBUTE_PURCHASES_SQL = f"""
+SELECT e.line_id, e.user_id, f.country, e.item_id, e.amount, e.ts
+FROM ({VALID_EVENTS_SQL}) e JOIN ({FIRST_SIGNUP_SQL}) f USING (user_id)
+WHERE e.event = 'purchase'
+"""
+
+USER_FIRST_SIGNUP_SQL = f"""
+SELECT user_id, line_id, country, email, ts AS signed_up_at, n_signups, n_countries FROM ({FIRST_SIGNUP_SQL})
+"""
+
+SIGNUPS_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS n_signups, count(DISTINCT user_id) AS n_users
+FROM ({VALID_EVENTS_SQL}) WHERE event = 'signup' GROUP BY country
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT event_date, event, count(*) AS n_events, count(DISTINCT user_id) AS n_users
+FROM ({EVENTS_WITH_DATE_SQL}) WHERE ts IS NOT NULL GROUP BY event_date, event
+"""
+
+TOP_ITEMS_BY_REVENUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, item_id) AS INTEGER) AS rank, item_id,
+       CAST(revenue AS DOUBLE) AS revenue, n_purchases
+FROM (SELECT item_id, sum(amount) AS revenue, count(*) AS n_purchases
+      FROM ({VALID_EVENTS_SQL})
+      WHERE event = 'purchase' AND item_id IS NOT NULL AND amount IS NOT NULL GROUP BY item_id)
+ORDER BY revenue DESC, item_id LIMIT 10
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS n_events, count(*) FILTER (WHERE event = 'purchase') AS n_purchases,
+       CAST(coalesce(sum(amount) FILTER (WHERE event = 'purchase'), 0) AS DECIMAL(18, 2)) AS total_spent,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({VALID_EVENTS_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+ORPHAN_PURCHASES_SQL = f"""
+SELECT user_id, count(*) AS n_purchases, CAST(coalesce(sum(amount), 0) AS DECIMAL(18, 2)) AS total_amount
+FROM ({VALID_EVENTS_SQL}) p
+WHERE event = 'purchase' AND user_id IS NOT NULL
+  AND user_id NOT IN (SELECT user_id FROM ({VALID_EVENTS_SQL})
+                      WHERE event = 'signup' AND user_id IS NOT NULL)
+GROUP BY user_id
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT event_date, CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, count(*) AS n_lines,
+       CAST(floor(max(epoch_us(landed_at) - epoch_us(ts)) / 1000000.0) AS BIGINT) AS max_delay_s
+FROM ({EVENTS_WITH_DATE_SQL})
+WHERE ts IS NOT NULL AND epoch_us(landed_at) - epoch_us(ts) > 86400000000
+GROUP BY 1, 2
+"""
+
+SEQUENCE_NUMBERS_SQL = f"""
+SELECT line_id, user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, line_id) - 1 AS seq
+FROM ({VALID_EVENTS_SQL}) WHERE user_id IS NOT NULL
+"""
+
+PURCHASE_EVENTS_SQL = f"""
+SELECT line_id, event, user_id, item_id, amount, ts, raw FROM ({VALID_EVENTS_SQL}) WHERE event = 'purchase'
+"""
+
+EVENT_DEDUP_SQL = f"""
+SELECT arg_min(line_id, line_id) AS line_id, arg_min(landed_at, line_id) AS landed_at, count(*) AS n_copies
+FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'valid' GROUP BY line
+"""
+
+MESSAGE_KEYS_SQL = f"""
+SELECT line_id,
+       CASE WHEN json_type(t, '$.user_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(t, '$.user_id') AS VARCHAR)
+            WHEN json_type(t, '$.user_id') = 'VARCHAR' AND json_extract_string(t, '$.user_id') <> ''
+            THEN json_extract_string(t, '$.user_id') END AS msg_key
+FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'valid'
+"""
