@@ -187,3 +187,18 @@ def orphan_purchases_from_events(events: DataFrame) -> DataFrame:
     return (per_user.where((F.col("_signups") == 0) & (F.col("n_purchases") > 0))
             .select("user_id", "n_purchases",
                     F.coalesce(F.col("_total"), F.lit(0)).cast("decimal(18,2)").alias("total_amount")))
+
+
+def signup_conversion(events: DataFrame) -> DataFrame:
+    """Per country of the earliest signup: users who signed up, how many of them bought
+    anything, and the conversion rate. One aggregation by user, then one by country."""
+    purchase = (F.col("event") == "purchase") & F.col("user_id").isNotNull()
+    per_user = (events.where(_is_signup() | purchase)
+                .groupBy("user_id")
+                .agg(F.min(F.when(_is_signup(), earliest_first(F.col("ts"), F.col("country")))).alias("_first"),
+                     F.count_if(purchase).alias("_purchases")))
+    return (per_user.where(F.col("_first").isNotNull())
+            .groupBy(F.col("_first._c").alias("country"))
+            .agg(F.count(F.lit(1)).alias("n_signed_up"),
+                 F.count_if(F.col("_purchases") > 0).alias("n_buyers"))
+            .withColumn("conversion_rate", F.col("n_buyers") / F.col("n_signed_up")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.json_lines import utc_date
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -54,3 +56,11 @@ def cleanup_candidates(listing: DataFrame, as_of: Column, min_age_s: int = 86_40
     return (distinct_objects(listing)
             .where(staged & (F.unix_micros("last_modified") < cutoff_us))
             .select("bucket", "object_key", "size_bytes", "last_modified"))
+
+
+def zone_growth(listing: DataFrame, bucket_prefix: str = "events-lake-") -> DataFrame:
+    """Per zone and UTC day of last modification: objects and bytes written that day."""
+    return (lake_inventory(listing, bucket_prefix)
+            .groupBy("zone", utc_date(F.col("last_modified")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_objects"),
+                 F.sum("size_bytes").cast("bigint").alias("total_bytes")))

@@ -397,6 +397,11 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.orphan_purchases_from_events(events_of(spark, data_dir))
 
 
+def signup_conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of signed-up users per signup country who made at least one purchase."""
+    return attribution.signup_conversion(events_of(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.late_arrivals(events_of(spark, data_dir))
 
@@ -581,3 +586,12 @@ SELECT line_id,
             THEN json_extract_string(t, '$.user_id') END AS msg_key
 FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'valid'
 """
+
+SIGNUP_CONVERSION_BY_COUNTRY_SQL = f"""
+SELECT f.country, count(*) AS n_signed_up, count(*) FILTER (WHERE p.user_id IS NOT NULL) AS n_buyers,
+       count(*) FILTER (WHERE p.user_id IS NOT NULL) / count(*) AS conversion_rate
+FROM ({FIRST_SIGNUP_SQL}) f
+LEFT JOIN (SELECT DISTINCT user_id FROM ({VALID_EVENTS_SQL})
+           WHERE event = 'purchase' AND user_id IS NOT NULL) p USING (user_id)
+GROUP BY f.country
+"""

@@ -126,6 +126,11 @@ def lake_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.zone_summary(objects_of(spark, data_dir))
 
 
+def lake_zone_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects and bytes added per zone and day, from the object listing."""
+    return L.zone_growth(objects_of(spark, data_dir))
+
+
 def lake_cleanup_candidates(spark: SparkSession, data_dir: str,
                             as_of: str = "2026-04-01T00:00:00Z") -> DataFrame:
     return L.cleanup_candidates(objects_of(spark, data_dir), F.lit(as_of).cast("timestamp"))
@@ -157,3 +162,9 @@ WHERE (list_contains(string_split(object_key, '/'), '_temporary')
        OR ends_with(regexp_extract(object_key, '[^/]*$'), '.crc'))
   AND last_modified < TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 86400 SECOND
 """
+
+LAKE_ZONE_GROWTH_SQL = f"""
+SELECT zone, CAST(timezone('UTC', last_modified) AS DATE) AS day, count(*) AS n_objects,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+FROM ({OBJECT_ZONES_SQL}) GROUP BY 1, 2
+"""
