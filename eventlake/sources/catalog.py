@@ -48,9 +48,10 @@ def load_table(df: DataFrame, name: str, location: str, mode: str = "overwrite",
     """Create the table if absent and load ``df`` into it; returns the rows loaded.
 
     ``mode`` is ``overwrite`` (default: loading twice gives the same table) or
-    ``append``. With ``range_column`` the rows are range-partitioned on it before the
-    write, so each file covers one range and a scan filtered on that column skips
-    files by their min/max statistics.
+    ``append``. With ``range_column`` each file is sorted on it, so a scan filtered on
+    that column skips files and row groups by their min/max statistics; when the input
+    is already clustered on it (line ids follow landing order) that costs no shuffle.
+    ``num_ranges`` forces a range repartition into that many files first.
     """
     spark = df.sparkSession
     database = name.split(".")[0] if "." in name else None
@@ -59,8 +60,9 @@ def load_table(df: DataFrame, name: str, location: str, mode: str = "overwrite",
     ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     ensure_table(spark, name, ddl, location)
     if range_column:
-        df = (df.repartitionByRange(num_ranges, range_column) if num_ranges
-              else df.repartitionByRange(range_column)).sortWithinPartitions(range_column)
+        if num_ranges:
+            df = df.repartitionByRange(num_ranges, range_column)
+        df = df.sortWithinPartitions(range_column)
     counter = Observation(f"load_{uuid.uuid4().hex[:8]}")
     observed = df.observe(counter, F.count(F.lit(1)).alias("rows"))
     observed.write.insertInto(name, overwrite=(mode == "overwrite"))
