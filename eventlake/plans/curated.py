@@ -5,9 +5,9 @@ earlier event dates: late purchases add to the day they happened, and a late sig
 move a buyer (and all their purchases) to another country. So a landing day marks as
 affected the event dates of its own purchases and of every purchase by a user with a
 signup in that day; only those partitions are recomputed, from all lines landed so far,
-and replaced with dynamic partition overwrite. An affected date left without sales gets
-a tombstone row (null country, zero purchases) so that its stale rows are replaced too;
-``read_daily_sales`` hides tombstones. Recomputing the same day gives the same
+and replaced with dynamic partition overwrite. Every replaced partition holds one
+tombstone row (null country, zero purchases), so a date left without sales is replaced
+too; ``read_daily_sales`` hides tombstones. Recomputing the same day gives the same
 partitions, so reruns leave the table unchanged.
 """
 
@@ -35,16 +35,19 @@ def affected_dates(events_so_far: DataFrame, day_events: DataFrame) -> DataFrame
 
 def apply_landing_day(events_so_far: DataFrame, day_events: DataFrame, table_path: str) -> None:
     """Recompute the affected event dates from ``events_so_far`` (all valid events landed
-    up to and including the day) and replace those partitions of the table."""
-    dates = affected_dates(events_so_far, day_events)
-    purchases = (filter_events(events_so_far, "purchase")
-                 .join(dates, "event_date", "left_semi"))
-    countries = attribution.user_countries(filter_events(events_so_far, "signup"))
-    sales = attribution.daily_sales_by_country(purchases, countries)
-    tombstones = (dates.join(sales.select("event_date").distinct(), "event_date", "left_anti")
-                  .select(F.lit(None).cast("string").alias("country"),
-                          F.lit(None).cast("double").alias("total_amount"),
-                          F.lit(0).cast("bigint").alias("n_purchases"), "event_date"))
+    up to and including the day) and replace those partitions of the table.
+
+    The affected dates are few (bounded by the calendar), so they are fetched and used
+    as a literal filter. Each replaced partition also gets one tombstone row, so a date
+    whose sales all moved away is still replaced.
+    """
+    spark = events_so_far.sparkSession
+    dates = [r[0] for r in affected_dates(events_so_far, day_events).collect()]
+    if not dates:
+        return
+    relevant = events_so_far.where((F.col("event") == "signup") | F.col("event_date").isin(dates))
+    sales = attribution.daily_sales_from_events(relevant).where(F.col("event_date").isin(dates))
+    tombstones = spark.createDataFrame([(None, None, 0, d) for d in dates], TABLE_SCHEMA)
     (sales.select("country", "total_amount", "n_purchases", "event_date")
      .unionByName(tombstones)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
