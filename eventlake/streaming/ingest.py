@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from eventlake.functions.json_lines import VALID
 from eventlake.operators.attribution import earliest_first
@@ -35,11 +36,12 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
             .parquet(landing_dir))
 
 
-def run_available(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+def run_available(query: StreamingQuery | list[StreamingQuery]):
+    """Wait for ``availableNow`` queries to finish; re-raise a failure."""
+    for q in (query if isinstance(query, list) else [query]):
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {q.exception()}")
     return query
 
 
@@ -75,24 +77,68 @@ def signup_sink(lines: DataFrame, sink_path: str, checkpoint: str,
             .trigger(availableNow=True).start())
 
 
-def event_activity(lines: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Per-event-type counts and exact distinct users, maintained over arriving lines.
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest ``batch_id=<n>`` version of a small table (older than ``before`` if given)."""
+    try:
+        versions = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    newest = versions.agg(F.max("batch_id")).collect()[0][0]
+    if newest is None:
+        return None
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
 
-    The stateful part counts rows per (event, user) in the state store, so a user seen
-    in several batches is one state row, spread over state partitions by hash. Each
-    batch then publishes the event-level table from the complete pair counts.
-    """
-    valid = parse_lines(lines).where(F.col("status") == VALID)
-    pairs = valid.groupBy("event", "user_id").agg(F.count(F.lit(1)).alias("n"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("event")
-         .agg(F.sum("n").cast("bigint").alias("n_events"), F.count("user_id").alias("n_users"))
-         .write.mode("overwrite").parquet(table_path))
+def merge_changed(root: str, key: str):
+    """A ``foreachBatch`` function that merges the changed rows of a small keyed table
+    into a new ``batch_id=<n>`` version (null keys match each other). A replayed batch
+    rebuilds the same version from the one before it."""
 
-    return (pairs.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = latest_version(spark, root, before=batch_id)
+        merged = batch
+        if prev is not None:
+            kept = prev.join(batch.select(F.col(key).alias("_k")), F.col(key).eqNullSafe(F.col("_k")), "left_anti")
+            merged = kept.unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+
+    return merge
+
+
+def event_activity(lines: DataFrame, table_root: str, checkpoint_root: str) -> list[StreamingQuery]:
+    """Per-event-type counts and exact distinct users, maintained over arriving lines.
+
+    Two update-mode queries: one counts rows per event, the other deduplicates
+    (event, user) pairs in the state store and counts them per event. Each micro-batch
+    emits only the event rows that changed, which are merged into a small versioned
+    table; state grows with distinct pairs, output per batch with what changed.
+    """
+    valid = parse_lines(lines).where(F.col("status") == VALID).select("event", "user_id")
+    counts = valid.groupBy("event").agg(F.count(F.lit(1)).alias("n_events"))
+    users = (valid.dropDuplicates(["event", "user_id"])
+             .groupBy("event").agg(F.count("user_id").alias("n_users")))
+    root = table_root.rstrip("/")
+    return [
+        (table.writeStream.outputMode("update").foreachBatch(merge_changed(f"{root}/{name}", "event"))
+         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
+         .trigger(availableNow=True).start())
+        for name, table in (("n_events", counts), ("n_users", users))
+    ]
+
+
+def read_event_activity(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current event activity table maintained by ``event_activity``."""
+    root = table_root.rstrip("/")
+    counts = latest_version(spark, f"{root}/n_events")
+    users = latest_version(spark, f"{root}/n_users")
+    if counts is None or users is None:
+        return spark.createDataFrame([], "event string, n_events bigint, n_users bigint")
+    users = users.select(F.col("event").alias("_e"), "n_users")
+    return (counts.join(users, F.col("event").eqNullSafe(F.col("_e")), "left")
+            .select("event", "n_events", F.coalesce("n_users", F.lit(0)).alias("n_users")))
 
 
 def sales_by_country(lines: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:

@@ -55,13 +55,19 @@ def test_ingest_and_sales_streams_survive_restart(spark, tmp_path):
                                        str(tmp_path / "sales"),
                                        str(tmp_path / "cp_sales"))
 
+    def start_activity():
+        return ingest.event_activity(ingest.line_stream(spark, landing, max_files_per_trigger=1),
+                                     str(tmp_path / "activity"), str(tmp_path / "cp_activity"))
+
     ingest.run_available(start_ingest())
     ingest.run_available(start_sales())
+    ingest.run_available(start_activity())
     for b in (2, 3):
         all_rows += _land(spark, landing, b, next_id)
         next_id += len(BATCHES[b])
     ingest.run_available(start_ingest())
     ingest.run_available(start_sales())
+    ingest.run_available(start_activity())
     ingest.run_available(start_ingest())
 
     batch_lines = spark.createDataFrame(all_rows, LINE_SCHEMA)
@@ -73,6 +79,9 @@ def test_ingest_and_sales_streams_survive_restart(spark, tmp_path):
     assert sales == {r["country"]: r["total_amount"]
                      for r in sales_from_events(valid_events(batch_lines)).collect()}
     assert sales == {"AR": 12.25, "UY": 5.5}
+    activity = {r["event"]: (r["n_events"], r["n_users"])
+                for r in ingest.read_event_activity(spark, str(tmp_path / "activity")).collect()}
+    assert activity == {"purchase": (3, 2), "signup": (3, 2), "login": (1, 1)}
 
 
 def at(minutes):
