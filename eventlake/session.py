@@ -22,8 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
