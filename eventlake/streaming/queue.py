@@ -6,7 +6,7 @@ log. An ``ok`` makes it done; an error makes it a retry row with its attempt cou
 dead at the third failure; a message with no further attempt in the log is left
 waiting (never received) or retrying. Retry rows are data, not Spark task retries.
 
-Outputs go to ``<kind>/batch_id=<n>`` folders written with overwrite, so a batch that is
+Outputs go to ``batch_id=<n>/kind=<kind>`` folders written with overwrite, so a batch that is
 replayed after a crash (outputs written, checkpoint not yet committed) rewrites the same
 folders. A restarted query reads the retry rows of its last committed batch from
 storage. When no new message arrives, ``finish_retries`` runs further passes over the
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from eventlake.operators.queue import DEAD, DONE, MAX_RECEIVES, RETRYING, WAITING, first_attempts
+from eventlake.operators.queue import DEAD, DONE, MAX_RECEIVES, RETRYING, WAITING
 
 MESSAGE_SCHEMA = ("message_id string, queue_name string, body string, "
                   "attributes array<struct<name:string,data_type:string,string_value:string>>, "
                   "sent_at timestamp")
 PENDING_COLUMNS = ["message_id", "body", "sent_at", "attempts"]
-OUTPUT_KINDS = ("done", "dead", "retry", "stalled")
+OUTCOME_SCHEMA = ("message_id string, body string, sent_at timestamp, attempts int, "
+                  "finished_at timestamp, reason string, state string, batch_id bigint, kind string")
+EMPTY_PENDING = "message_id string, body string, sent_at timestamp, attempts int"
 
 
 def inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,55 +39,54 @@ def inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int
             .parquet(inbox_dir))
 
 
-def _batch_dir(out_root: str, kind: str, batch_id: int) -> str:
-    return f"{out_root.rstrip('/')}/{kind}/batch_id={batch_id}"
+def _outcomes(spark: SparkSession, out_root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(OUTCOME_SCHEMA).parquet(out_root)
+    except AnalysisException:
+        return None
 
 
 def _retries_before(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
     """Retry rows written by the latest batch before ``batch_id``."""
-    try:
-        retries = spark.read.parquet(f"{out_root.rstrip('/')}/retry")
-    except AnalysisException:
-        return spark.createDataFrame([], "message_id string, body string, sent_at timestamp, attempts int")
-    latest = retries.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
+    outcomes = _outcomes(spark, out_root)
+    if outcomes is None:
+        return spark.createDataFrame([], EMPTY_PENDING)
+    latest = outcomes.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
     if latest is None:
-        return spark.createDataFrame([], "message_id string, body string, sent_at timestamp, attempts int")
-    return retries.where(F.col("batch_id") == latest).select(*PENDING_COLUMNS)
+        return spark.createDataFrame([], EMPTY_PENDING)
+    return (outcomes.where((F.col("batch_id") == latest) & (F.col("kind") == "retry"))
+            .select(*PENDING_COLUMNS))
 
 
 def process_pending(pending: DataFrame, log: DataFrame, out_root: str, batch_id: int,
-                    max_receives: int = MAX_RECEIVES) -> int:
+                    max_receives: int = MAX_RECEIVES) -> None:
     """Give each pending message its next attempt from ``log`` and write the outcomes.
 
-    ``log`` holds each message's first attempts with ``_rank`` from 1. Returns the
-    number of retry rows written (messages that will take another attempt).
+    ``log`` holds each message's first attempts with ``_rank`` from 1. All outcomes of
+    the batch are written in one job to ``batch_id=<n>``, split into ``kind`` folders:
+    ``done``, ``dead``, ``retry`` (will take another attempt) and ``stalled`` (waiting,
+    or retrying with no further attempt in the log).
     """
-    spark = pending.sparkSession
     nxt = log.select("message_id", F.col("_rank").alias("_next"), "outcome", "received_at", "error_text")
     step = (pending.withColumn("_next", F.col("attempts") + 1)
             .join(nxt, ["message_id", "_next"], "left"))
     attempted = F.col("outcome").isNotNull()
-    outcome = (F.when(~attempted, F.when(F.col("attempts") == 0, F.lit(WAITING)).otherwise(F.lit(RETRYING)))
-               .when(F.col("outcome") == "ok", F.lit(DONE))
-               .when(F.col("_next") >= max_receives, F.lit(DEAD))
-               .otherwise(F.lit("retry")))
-    decided = step.select(
-        "message_id", "body", "sent_at", outcome.alias("_kind"),
+    state = (F.when(~attempted, F.when(F.col("attempts") == 0, F.lit(WAITING)).otherwise(F.lit(RETRYING)))
+             .when(F.col("outcome") == "ok", F.lit(DONE))
+             .when(F.col("_next") >= max_receives, F.lit(DEAD))
+             .otherwise(F.lit(RETRYING)))
+    kind = (F.when(~attempted, F.lit("stalled"))
+            .when(F.col("outcome") == "ok", F.lit("done"))
+            .when(F.col("_next") >= max_receives, F.lit("dead"))
+            .otherwise(F.lit("retry")))
+    (step.select(
+        "message_id", "body", "sent_at",
         F.when(attempted, F.col("_next")).otherwise(F.col("attempts")).cast("int").alias("attempts"),
         F.when(attempted & ((F.col("outcome") == "ok") | (F.col("_next") >= max_receives)),
                F.col("received_at")).alias("finished_at"),
-        F.when(attempted & (F.col("outcome") != "ok"), F.col("error_text")).alias("reason"))
-    decided.persist()
-    try:
-        for kind, states in (("done", [DONE]), ("dead", [DEAD]), ("retry", ["retry"]),
-                             ("stalled", [WAITING, RETRYING])):
-            part = decided.where(F.col("_kind").isin(*states))
-            if kind == "stalled":
-                part = part.withColumn("state", F.col("_kind"))
-            (part.drop("_kind").write.mode("overwrite").parquet(_batch_dir(out_root, kind, batch_id)))
-        return spark.read.parquet(_batch_dir(out_root, "retry", batch_id)).count()
-    finally:
-        decided.unpersist()
+        F.when(attempted & (F.col("outcome") != "ok"), F.col("error_text")).alias("reason"),
+        state.alias("state"), kind.alias("kind"))
+     .write.mode("overwrite").partitionBy("kind").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}"))
 
 
 def drain_stream(messages: DataFrame, log: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
@@ -115,28 +116,19 @@ def finish_retries(spark: SparkSession, log: DataFrame, out_root: str, first_pas
     return batch_id - 1
 
 
-def attempt_log(attempts: DataFrame) -> DataFrame:
-    """First attempts per message, ranked, from the delivery log."""
-    return first_attempts(attempts)
+def last_batch_id(spark: SparkSession, out_root: str) -> int | None:
+    outcomes = _outcomes(spark, out_root)
+    return None if outcomes is None else outcomes.agg(F.max("batch_id")).collect()[0][0]
 
 
 def final_states(spark: SparkSession, out_root: str) -> DataFrame:
-    """One row per message: its terminal state over all batches (done, dead, or the
-    latest stalled state)."""
-    parts = []
-    for kind in ("done", "dead", "stalled"):
-        try:
-            df = spark.read.parquet(f"{out_root.rstrip('/')}/{kind}")
-        except AnalysisException:
-            continue
-        state = F.col("state") if kind == "stalled" else F.lit(DONE if kind == "done" else DEAD)
-        parts.append(df.select("message_id", state.alias("state"), "attempts", "finished_at", "batch_id"))
-    if not parts:
+    """One row per message: its terminal outcome over all batches (done, dead, or stalled
+    as waiting/retrying)."""
+    outcomes = _outcomes(spark, out_root)
+    if outcomes is None:
         return spark.createDataFrame([], "message_id string, state string, attempts int, finished_at timestamp")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    latest = (rows.groupBy("message_id")
+    latest = (outcomes.where(F.col("kind") != "retry")
+              .groupBy("message_id")
               .agg(F.max(F.struct("batch_id", "state", "attempts", "finished_at")).alias("_s")))
     return latest.select("message_id", F.col("_s.state").alias("state"),
                          F.col("_s.attempts").cast("int").alias("attempts"),

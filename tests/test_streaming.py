@@ -110,8 +110,7 @@ def test_queue_drain_stream_equals_batch_states(spark, tmp_path):
     ingest.run_available(start())
     messages.where(~F.col("message_id").isin("m0", "m1", "m2")).coalesce(1).write.mode("append").parquet(inbox)
     ingest.run_available(start())
-    last = spark.read.parquet(f"{out}/retry").agg(F.max("batch_id")).collect()[0][0]
-    qstream.finish_retries(spark, log, out, last + 1)
+    qstream.finish_retries(spark, log, out, qstream.last_batch_id(spark, out) + 1)
     got = {r["message_id"]: tuple(r)[1:] for r in qstream.final_states(spark, out).collect()}
     expected = {r["message_id"]: tuple(r)[1:] for r in
                 Q.message_states(messages, attempts).select("message_id", "state", "attempts", "finished_at").collect()}
