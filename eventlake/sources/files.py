@@ -86,26 +86,27 @@ def write_json_array(objects: DataFrame, path: str, text_col: str = "raw",
     """Write JSON objects as files that each hold one JSON array.
 
     Objects are spread over ``shards`` arrays by a hash of ``shard_key`` (default: the
-    number of input partitions), so an array holds a bounded slice of the data. Each
-    array is built from the objects' original text, keeping unknown keys. When there
-    are no objects a single ``[]`` file is written.
+    number of input partitions, at least the number of cores), so no task holds more
+    than its slice. Each array is written to its own ``shard=<k>`` folder, one file per
+    array, whatever the shuffle coalesces. Arrays are built from the objects' original
+    text, keeping unknown keys. When there are no objects a single ``[]`` file is written.
     """
-    n = shards or max(1, objects.rdd.getNumPartitions())
+    spark = objects.sparkSession
+    n = shards or max(objects.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     arrays = (objects
-              .withColumn("_shard", F.pmod(F.xxhash64(F.col(shard_key)), F.lit(n)))
-              .groupBy("_shard")
+              .withColumn("shard", F.pmod(F.xxhash64(F.col(shard_key)), F.lit(n)))
+              .groupBy("shard")
               .agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list(text_col)), F.lit("]"))
-                   .alias("value"))
-              .select("value"))
-    arrays.write.mode("overwrite").text(path)
-    spark = objects.sparkSession
+                   .alias("value")))
+    arrays.write.mode("overwrite").partitionBy("shard").text(path)
     if spark.read.text(path).limit(1).count() == 0:
         spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Elements of JSON array files, one row each, as JSON text in column ``obj``."""
-    files = spark.read.option("wholetext", "true").text(path)
+    """Elements of JSON array files (found recursively), one row each, as JSON text in
+    column ``obj``."""
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
     return files.select(F.explode(F.from_json("value", "array<string>")).alias("obj"))
 
 

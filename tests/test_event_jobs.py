@@ -103,10 +103,13 @@ def test_sales_report_and_csv_roundtrip_keep_text(spark, data):
         (i + 1, c, v) for i, (c, v) in enumerate(ranked)]
 
 
-def test_json_array_roundtrip_keeps_objects(spark, data):
+def test_json_array_roundtrip_keeps_objects(spark, data, tmp_path):
     folder, events = data
     got = sorted(json.dumps(json.loads(r["obj"]), sort_keys=True)
                  for r in J.json_array_roundtrip(spark, folder).collect())
+    result = J.extract_signups(J.lines_of(spark, folder), str(tmp_path / "out"))
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(result.path).collect()
+    assert len(files) > 1 and all(isinstance(json.loads(f["value"]), list) for f in files)
     expected = sorted(json.dumps(json.loads(e["raw"]), sort_keys=True)
                       for e in events if e["event"] == "signup")
     assert got == expected
