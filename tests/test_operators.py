@@ -4,6 +4,8 @@ and consumer resume, lake listings."""
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 import brute
@@ -12,7 +14,7 @@ from eventlake.operators import lake_objects as L
 from eventlake.operators import queue as Q
 from eventlake.operators import topic as T
 from eventlake.operators.sequence import with_sequence
-from eventlake.plans import topic_jobs
+from eventlake.plans import queue_jobs, topic_jobs
 
 T0 = dt.datetime(2026, 3, 10, 0, 0, 0)
 
@@ -145,3 +147,8 @@ def test_lake_zones_from_both_layouts(spark):
     assert summary == {"raw": (2, 1, 10), "tmp": (1, 0, 5), "processed": (2, 1, 1), "curated": (1, 0, 3)}
     cands = {r["object_key"] for r in L.cleanup_candidates(listing, F.lit(T0 + dt.timedelta(days=2))).collect()}
     assert cands == {"tmp/_temporary/0/x", "processed/.part-0.crc"}
+
+
+def test_draining_a_missing_queue_fails(spark, tmp_path):
+    with pytest.raises(queue_jobs.QueueNotFoundError, match="inbox"):
+        queue_jobs.queue_drain(spark, str(tmp_path / "no-such-dir"))
