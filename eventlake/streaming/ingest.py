@@ -12,6 +12,8 @@ its own ``batch_id=<n>`` folder with overwrite, so a replayed batch replaces its
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,6 +79,26 @@ def signup_sink(lines: DataFrame, sink_path: str, checkpoint: str,
             .trigger(availableNow=True).start())
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries with ``n`` state partitions.
+
+    A stateful query takes its number of state partitions from the session's shuffle
+    partitions when it first starts and keeps it in its checkpoint for good, so size it
+    for the stream (a few per core for small streams, many for large ones). The session
+    setting is restored as soon as the queries have started.
+    """
+    if not n:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest ``batch_id=<n>`` version of a small table (older than ``before`` if given)."""
     try:
@@ -108,7 +130,8 @@ def merge_changed(root: str, key: str):
     return merge
 
 
-def event_activity(lines: DataFrame, table_root: str, checkpoint_root: str) -> list[StreamingQuery]:
+def event_activity(lines: DataFrame, table_root: str, checkpoint_root: str,
+                   num_state_partitions: int | None = None) -> list[StreamingQuery]:
     """Per-event-type counts and exact distinct users, maintained over arriving lines.
 
     Two update-mode queries: one counts rows per event, the other deduplicates
@@ -121,12 +144,13 @@ def event_activity(lines: DataFrame, table_root: str, checkpoint_root: str) -> l
     users = (valid.dropDuplicates(["event", "user_id"])
              .groupBy("event").agg(F.count("user_id").alias("n_users")))
     root = table_root.rstrip("/")
-    return [
-        (table.writeStream.outputMode("update").foreachBatch(merge_changed(f"{root}/{name}", "event"))
-         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
-         .trigger(availableNow=True).start())
-        for name, table in (("n_events", counts), ("n_users", users))
-    ]
+    with state_partitions(lines.sparkSession, num_state_partitions):
+        return [
+            (table.writeStream.outputMode("update").foreachBatch(merge_changed(f"{root}/{name}", "event"))
+             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
+             .trigger(availableNow=True).start())
+            for name, table in (("n_events", counts), ("n_users", users))
+        ]
 
 
 def read_event_activity(spark: SparkSession, table_root: str) -> DataFrame:
@@ -141,7 +165,8 @@ def read_event_activity(spark: SparkSession, table_root: str) -> DataFrame:
             .select("event", "n_events", F.coalesce("n_users", F.lit(0)).alias("n_users")))
 
 
-def sales_by_country(lines: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def sales_by_country(lines: DataFrame, table_path: str, checkpoint: str,
+                     num_state_partitions: int | None = None) -> StreamingQuery:
     """Sales by country over arriving lines, where a signup may arrive after purchases.
 
     State is one row per user: the earliest signup seen so far and the purchase total.
@@ -164,6 +189,7 @@ def sales_by_country(lines: DataFrame, table_path: str, checkpoint: str) -> Stre
          .agg(F.sum("_total").cast("double").alias("total_amount"))
          .write.mode("overwrite").parquet(table_path))
 
-    return (per_user.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    with state_partitions(lines.sparkSession, num_state_partitions):
+        return (per_user.writeStream.outputMode("complete").foreachBatch(publish)
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
