@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.components import saved
 from eventlake.llm.packed import bucket_bits, deal, joined
-from eventlake.llm.words import mix, text_bytes, text_slices, word_hashes
+from eventlake.llm.words import mix, small_batches, text_bytes, text_slices, word_hashes
 
 END = np.uint64(0x243F6A8885A308D3)
 FREQUENT_WORDS = 1 << 20
@@ -150,7 +150,7 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, count, bloom = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             sums, rare, part, sizes = [], [], [], []
             for words, at in tokens(batch["text"]):
                 distinct_words, back = np.unique(words, return_inverse=True)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.words import mix, text_bytes, text_slices, word_hashes, word_spans
+from eventlake.llm.words import mix, small_batches, text_bytes, text_slices, word_hashes, word_spans
 
 FEATURE_BITS = 18
 SHAPE_WEIGHT = 12.0
@@ -84,7 +84,7 @@ def fit_grades(rated: DataFrame, grades: int, max_rows: int = 12_000, least_docs
         chosen = chosen.filter(F.col("draw") < int((2 * share - 1) * (1 << 63)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             cells = []
             for numbers, values, cuts in features(batch["text"]):
                 cells += [(numbers[a:b].astype(np.int32).tobytes(), values[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
@@ -148,7 +148,7 @@ def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = GradeModel(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [np.zeros(0)]
             for numbers, values, cuts in features(batch["text"]):
                 sums = np.concatenate(([0.0], np.cumsum(own.weights[numbers] * values, dtype=np.float64)))

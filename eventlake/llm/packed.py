@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def bucket_bits(spark: SparkSession) -> int:
-    """Bits of a hash that name its bucket: about two buckets for each shuffle partition."""
-    return max(1, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    """Bits of a hash that name its bucket: about eight buckets for each shuffle partition."""
+    return max(1, (8 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
 
 
 def deal(hashes: np.ndarray, bits: int, *columns: np.ndarray) -> list[pa.Array]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components, saved
 from eventlake.llm.packed import bitmap, bucket_bits, deal, joined, marked
-from eventlake.llm.words import mix, shingle_hashes, text_bytes, text_slices, word_hashes
+from eventlake.llm.words import mix, shingle_hashes, small_batches, text_bytes, text_slices, word_hashes
 
 COMMON_IN_BATCH = 12
 COMMON_BITS = 24
@@ -107,7 +107,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and rows with the shingles that many of a batch have."""
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch["text"], shingle_words))
             digests = [_digest(s) for s in sets]
             distinct = list({d: s for d, s in zip(digests, sets)}.values())
@@ -127,7 +127,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = BlockKeys(percent)
-        for batch in batches:
+        for batch in small_batches(batches):
             found, seen = [np.zeros((0, 2), np.uint64)], set()
             for s in shingle_sets(batch["text"], shingle_words):
                 if len(s) and (digest := _digest(s)) not in seen:
@@ -180,7 +180,7 @@ def _verified(texts: DataFrame, members: DataFrame, shingle_words: int, percent:
               .withColumn("chunk", F.pmod(F.xxhash64("first_id"), F.col("chunks")).cast("int")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("doc_id", "cluster", "chunk", "chunks")),
                  pa.array([s.tobytes() for s in shingle_sets(batch["text"], shingle_words)], pa.binary())],

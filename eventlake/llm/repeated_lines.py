@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.words import small_batches
+
 UNITS = {"line": re.compile(r"[^\n]*\n?"), "paragraph": re.compile(r"(?:[^\n]+\n?)+\n*|\n+")}
 
 
@@ -30,7 +32,7 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5) -> D
     pattern = UNITS[unit]
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, starts, stops, digests = [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 for m in pattern.finditer(text):
@@ -63,7 +65,7 @@ def without_repeated_units(docs: DataFrame, unit: str = "line", min_words: int =
              .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, sizes, gone = [], [], []
             for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
                 at, parts = 0, []

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.packed import bitmap, bucket_bits, deal, joined, marked
-from eventlake.llm.words import prefix_sums, span_hashes, text_bytes, text_slices
+from eventlake.llm.words import prefix_sums, small_batches, span_hashes, text_bytes, text_slices
 
 ANCHOR_BYTES = 16
 ANCHOR_BITS = 28
@@ -175,7 +175,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each anchor of a batch with the smallest and the largest digest of the texts that have it."""
-        for batch in batches:
+        for batch in small_batches(batches):
             digest = np.array([xxhash.xxh64_intdigest(t.as_buffer()) & 0xFFFFFFFF for t in batch["text"]], np.uint32)
             found = [(a, digest[text]) for a, text, *_ in anchored_runs(*text_bytes(batch["text"]), min_bytes)]
             anchor, own = (np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.uint32)), *found))
@@ -193,7 +193,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs with a shared anchor, once for each batch; the first document's copy settles later ones."""
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = text_bytes(batch["text"])
             found = []
             for run in anchored_runs(data, bounds, min_bytes):
@@ -281,7 +281,7 @@ def without_repeated_bytes(docs: DataFrame, min_bytes: int = 50, whole_character
              .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text, starts, stops in zip(batch["text"], batch["starts"], batch["stops"]):
                 data = text.as_buffer().to_pybytes()

@@ -46,6 +46,16 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return flat[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, to bound a task's memory."""
+    for batch in batches:
+        reach = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(reach // size, prepend=0)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            if b > a or not len(batch):
+                yield batch.slice(a, b - a)
+
+
 def text_slices(data: np.ndarray, bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts that hold about ``size`` bytes together, one text at least."""
     first, n = 0, len(bounds) - 1
