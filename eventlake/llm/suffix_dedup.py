@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.packed import bitmap, bucket_bits, deal, joined, marked
-from eventlake.llm.words import prefix_sums, small_batches, span_hashes, text_bytes, text_slices
+from eventlake.llm.words import mix, prefix_sums, small_batches, span_hashes, text_bytes, text_slices
 
 ANCHOR_BYTES = 16
 ANCHOR_BITS = 28
@@ -66,7 +66,8 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[t
         stop = np.minimum(stop, own[text + 1] - size + 1)
         some = stop > start
         start, stop, text = start[some], stop[some], text[some]
-        yield least[start], text + i, start + bounds[i], stop + bounds[i], span_hashes(sums, start, stop + size - 1)
+        # Least hashes are small numbers; mixed again, they spread evenly over the buckets.
+        yield mix(least[start]), text + i, start + bounds[i], stop + bounds[i], span_hashes(sums, start, stop + size - 1)
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
