@@ -81,7 +81,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         key[:len(text) - k] |= text[k:]
     known = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
@@ -113,7 +113,7 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
         size = high - low
         member = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
         key = np.repeat(np.arange(len(low)) << 9, size) | transform[member]
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         key = key[by]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         to = extended[member[by]]
@@ -207,21 +207,21 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
             sent, settled = _first_owners(anchor, content, doc)
             place = start - bounds[text]
             done = _merge(doc[settled], place[settled], (stop - start + place)[settled] + min_bytes - 1)
-            buckets, *cells = deal(anchor[sent], bits, content[sent], doc[sent], place[sent], (stop - start)[sent].astype(np.int32))
+            buckets, _, *cells = deal(anchor[sent], bits, content[sent], doc[sent], place[sent], (stop - start)[sent].astype(np.int32))
             cuts = np.cumsum([0] + [len(c.as_py()) // 8 for c in cells[0]])
             whole = data.tobytes()
             pieces = [whole[a:b + min_bytes - 1] for a, b in zip(start[sent].tolist(), stop[sent].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [buckets, *cells, pa.array([b"".join(pieces[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                  pa.array([done.tobytes()] + [b""] * (len(buckets) - 1), pa.binary())],
-                ["bucket", "anchors", "contents", "docs", "places", "sizes", "bytes", "settled"])
+                ["bucket", "contents", "docs", "places", "sizes", "bytes", "settled"])
 
     def resolve(table: pa.Table) -> pa.Table:
-        anchor, content = joined(table["anchors"], np.uint64), joined(table["contents"], np.uint64)
+        content = joined(table["contents"], np.uint64)
         doc, place, size = joined(table["docs"], np.int64), joined(table["places"], np.int64), joined(table["sizes"], np.int32).astype(np.int64)
         data = b"".join(table["bytes"].to_pylist())
         end = np.cumsum(size + min_bytes - 1)
-        first, later = _first_owners(anchor, content, doc)
+        first, later = _first_owners(content, content, doc)
         spans = [joined(table["settled"], SPAN)]
         spans.append(_merge(doc[later], place[later], (place + size)[later] + min_bytes - 1))
         # What one document has several times is searched once.
@@ -239,7 +239,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         spans = np.concatenate(spans)
         return pa.table({c: np.ascontiguousarray(spans[c]) for c in SPAN.names})
 
-    return (texts.mapInArrow(runs, "bucket int, anchors binary, contents binary, docs binary, places binary, sizes binary, "
+    return (texts.mapInArrow(runs, "bucket int, contents binary, docs binary, places binary, sizes binary, "
                                    "bytes binary, settled binary")
             .groupBy("bucket").applyInArrow(resolve, "doc_id long, start long, stop long"))
 
