@@ -57,12 +57,12 @@ def domain_of(host: Column) -> Column:
 def host_reputation(hosts: DataFrame, outcomes: DataFrame, bound_sd: float = 1.64) -> DataFrame:
     """``host, n_labelled, mean, bound`` for every distinct host of ``hosts`` and ``outcomes``.
 
-    ``outcomes`` has ``host`` and boolean ``good``; rows with a null in either are left
-    out. ``mean`` is the posterior share of good pages, ``bound`` lies ``bound_sd``
+    ``outcomes`` has ``host`` and boolean ``good``; rows with a null in either or an
+    empty host are left out. ``mean`` is the posterior share of good pages, ``bound`` lies ``bound_sd``
     standard deviations below it. The weight of each prior is fitted to how much the shares
     of its children differ. Without any outcome every mean is one half.
     """
-    counts = (outcomes.filter("host IS NOT NULL AND good IS NOT NULL").groupBy("host")
+    counts = (outcomes.filter("host != '' AND good IS NOT NULL").groupBy("host")
               .agg(F.count("*").alias("n"), F.count_if("good").alias("g"))
               .unionByName(hosts.select("host", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("g"))
                            .filter("host IS NOT NULL").distinct())
