@@ -1,25 +1,14 @@
 """Joins with a side that is usually small.
 
-A broadcast is only forced after the small side has been counted and found under a row
-bound; beyond it the join falls back to a shuffle join (which adaptive execution may
-still turn into a broadcast once it has measured the real size).
+No broadcast is forced: adaptive execution measures the small side once it is computed and
+broadcasts it if its bytes are under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
-
-    Counting ``small`` runs a job over it; use this only when ``small`` is derived from a
-    small input (commit logs, positions, per-partition summaries), not from the big one.
-    """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, leaving the choice of the join to the measured sizes."""
+    return big.join(small, on, how)

@@ -9,9 +9,8 @@ partitions, and each row's position is
 
 The first term comes from a small table with one row per (partition, key) block; only
 that table is windowed. The in-partition offset is read from
-``monotonically_increasing_id`` after the sort, so no second shuffle of the full data
-is needed except the join with the block table, which adaptive execution broadcasts
-when it is small.
+``monotonically_increasing_id`` after the sort. The sorted rows are written to the shared
+checkpoint folder once, and both the block table and the result are built from that copy.
 """
 
 from __future__ import annotations
@@ -54,6 +53,10 @@ def with_sequence(df: DataFrame, keys: list[str], order: list[Column | str],
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+    # Range borders come from a sample, so computing the sorted rows twice could deal them
+    # out differently. Both sides of the join below read one written copy.
+    shared_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     blocks = (tagged.groupBy("_pid", *keys)
               .agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

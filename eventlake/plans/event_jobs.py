@@ -114,18 +114,18 @@ def extract_signups(lines: DataFrame, processed_root: str, strict: bool = False,
                          target, f"{split_path}/kind=rejected")
 
 
-INGEST_SCHEMA = PROCESSED_EVENTS_SCHEMA + ", line_no bigint, line string, reason string, kind string"
+INGEST_SCHEMA = PROCESSED_EVENTS_SCHEMA + ", line_no bigint, line string, reason string, kind string, landing string"
 
 
 def ingest_events(lines: DataFrame, table_root: str) -> DataFrame:
     """Write the processed events table and the quarantine in one pass over the lines.
 
     The output is partitioned by ``kind`` (``events`` for valid lines, ``quarantine``
-    for malformed ones with line id, file, line number and text) and then by UTC
-    ``event_date``. Blank lines are skipped. Only the partitions present in this input
-    are rewritten (dynamic partition overwrite), so reruns give the same rows and other
-    days stay. Landed files are clustered by arrival time, so each task writes only the
-    one or two dates it holds; no shuffle is added before the write.
+    for malformed ones with line id, file, line number and text), by UTC ``event_date`` and
+    by ``landing``, the hour in which the lines arrived. Blank lines are skipped. Only the
+    partitions present in this input are rewritten, so ingesting an hour again replaces its
+    own rows and late events join those of their date. Rows are rebalanced by partition
+    before the write, which keeps files few and splits large partitions.
     Returns the processed events (``kind=events``).
     """
     parsed = parse_lines(lines)
@@ -135,10 +135,10 @@ def ingest_events(lines: DataFrame, table_root: str) -> DataFrame:
     bad = kind == "quarantine"
     (parsed.select(*PROCESSED_EVENT_COLUMNS, "line_no",
                    F.when(bad, F.col("line")).alias("line"), F.when(bad, status).alias("reason"),
-                   kind.alias("kind"))
-     .where(F.col("kind").isNotNull())
+                   kind.alias("kind"), F.date_format("landed_at", "yyyy-MM-dd-HH").alias("landing"))
+     .where(F.col("kind").isNotNull()).hint("rebalance", "kind", "event_date", "landing")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "event_date").parquet(table_root))
+     .partitionBy("kind", "event_date", "landing").parquet(table_root))
     return read_processed_events(lines.sparkSession, table_root)
 
 
@@ -168,9 +168,13 @@ def export_sales(events: DataFrame, processed_root: str) -> str:
 
 def read_sales_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     """The exported sales CSV; ``country`` is kept as text, ``total_amount`` as double."""
-    df = scan_csv(spark, path, schema=None if infer else SALES_SCHEMA)
-    return df.select(F.col("country").cast("string").alias("country"),
-                     F.col("total_amount").cast("double").alias("total_amount"))
+    schema = SALES_SCHEMA
+    if infer:
+        found = scan_csv(spark, path, multi_line=True).schema
+        # A country is text whatever its values look like: 007 must not become 7.
+        schema = ", ".join(f"{f.name} {'string' if f.name == 'country' else f.dataType.simpleString()}" for f in found)
+    return scan_csv(spark, path, schema=schema, multi_line=True).select(
+        "country", F.col("total_amount").cast("double").alias("total_amount"))
 
 
 def rank_sales(sales: DataFrame) -> DataFrame:
@@ -222,7 +226,8 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.event_activity(events_of(spark, data_dir))
+    """Events and distinct users per event type, largest first."""
+    return activity.event_activity(events_of(spark, data_dir)).orderBy(F.desc("n_events"), "event")
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +263,7 @@ def signup_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.ensure_database(spark, database, f"{root}/{database}.db")
     name = f"{database}.signups"
     loaded = catalog.load_table(signups, name, f"{root}/signups", mode="overwrite",
-                                range_column="line_id")
+                                range_column="line_id", num_ranges=spark.sparkContext.defaultParallelism)
     log.info("signup_table_load: %d rows loaded into %s", loaded, name)
     return catalog.scan_table(spark, name)
 

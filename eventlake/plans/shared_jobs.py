@@ -33,7 +33,8 @@ def sales_by_country_ev(spark: SparkSession, data_dir: str) -> DataFrame:
                     "user_id", "inner")
               .where(F.col("country").isNotNull()))
     return (buyers.groupBy("country")
-            .agg(F.sum("_total").cast("double").alias("total_amount")))
+            .agg(F.sum("_total").cast("double").alias("total_amount"))
+            .orderBy(F.desc("total_amount"), "country"))
 
 
 def event_activity_ev(spark: SparkSession, data_dir: str) -> DataFrame:

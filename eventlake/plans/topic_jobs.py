@@ -9,13 +9,16 @@ then appends the new positions, so a crash between the two re-reads instead of l
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from eventlake.functions.json_lines import VALID, classify_lines, typed_columns
 from eventlake.functions.messages import message_key, summary_text
+from eventlake.metrics import observed_count
 from eventlake.operators import activity
 from eventlake.operators import topic as T
 from eventlake.operators.events import parse_lines
@@ -23,6 +26,8 @@ from eventlake.plans.event_jobs import lines_of
 from eventlake.session import new_run_dir, table_path
 from eventlake.sources.files import read_table
 
+log = logging.getLogger(__name__)
+
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "published_at"]
 COMMIT_COLUMNS = ["group_id", "topic", "msg_partition", "committed_offset", "committed_at", "consumer_id"]
 COMMIT_SCHEMA = ("group_id string, topic string, msg_partition int, committed_offset bigint, "
@@ -166,15 +171,32 @@ def topic_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing
 
+def next_offsets(spark: SparkSession, topic_path: str) -> DataFrame:
+    """``msg_partition, next_offset`` of a stored topic; no rows if it doesn't exist yet.
+
+    The few rows are fetched, so that appending to the topic can't change them meanwhile.
+    """
+    try:
+        held = spark.read.parquet(topic_path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        rows = []
+    else:
+        rows = held.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect()
+    return spark.createDataFrame([tuple(r) for r in rows], "msg_partition int, next_offset bigint")
+
+
 def publish_events(lines: DataFrame, topic_path: str, rejected_path: str,
                    topic: str = DEFAULT_TOPIC, num_partitions: int = 12) -> DataFrame:
     """Publish valid lines to a keyed topic stored as Parquet, appending.
 
-    The key is the user id as text; equal keys share a partition; offsets run from 0
-    without gaps per partition in line order (continuing after what the topic already
-    holds is left to the broker adapter). Rejected non-blank lines are written aside.
+    The key is the user id as text; equal keys share a partition. Offsets have no gaps, run
+    in line order and continue after the messages that a partition already holds. Rejected
+    non-blank lines are written aside.
     Returns the published messages with their ``line_id``.
     """
+    spark = lines.sparkSession
     parsed = parse_lines(lines)
     valid = parsed.where(F.col("status") == VALID)
     keyed = valid.select(
@@ -182,15 +204,19 @@ def publish_events(lines: DataFrame, topic_path: str, rejected_path: str,
     keyed = keyed.withColumn("msg_partition",
                              T.assign_partition(F.col("msg_key"), F.col("line_id"), num_partitions))
     with_offsets = T.with_offsets(keyed, "line_id", checkpoint_input=True)
-    published = with_offsets.select(
-        F.lit(topic).alias("topic"), "msg_partition", "msg_offset", "msg_key", "msg_value",
+    ends = next_offsets(spark, topic_path)
+    published = with_offsets.join(ends, "msg_partition", "left").select(
+        F.lit(topic).alias("topic"), "msg_partition",
+        (F.col("msg_offset") + F.coalesce("next_offset", F.lit(0))).alias("msg_offset"), "msg_key", "msg_value",
         F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("published_at"),
         "line_id")
-    published.write.mode("append").partitionBy("msg_partition").parquet(topic_path)
+    counter = Observation(f"publish_{uuid.uuid4().hex[:8]}")
+    (published.observe(counter, F.count(F.lit(1)).alias("sent"))
+     .write.mode("append").partitionBy("msg_partition").parquet(topic_path))
+    log.info("publish: %d messages sent to %s", observed_count(counter, "sent", published), topic)
     (parsed.where(F.col("status").isin("malformed", "not_object"))
      .select("line_id", "source_file", "line_no", "line", F.col("status").alias("reason"))
      .write.mode("overwrite").parquet(rejected_path))
-    spark = lines.sparkSession
     return spark.read.parquet(topic_path)
 
 

@@ -45,14 +45,16 @@ def build_session(master: str | None = None, app_name: str = "eventlake",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and job outputs.
 
-    Uses the session's checkpoint folder; only when none is configured (a local run)
-    does it create a temporary one and register it.
+    Uses the session's checkpoint folder. A local session without one gets a temporary
+    folder; on a cluster the setting is required, as executors can't share a local disk.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="eventlake-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base

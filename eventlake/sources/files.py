@@ -123,14 +123,16 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
-             header: bool = True) -> DataFrame:
+             header: bool = True, multi_line: bool = False) -> DataFrame:
     """CSV with a header; types are inferred unless ``schema`` is given.
 
+    ``multi_line`` reads values that hold line breaks; such a file is read by one task.
+
     Fails with ``MissingInputError`` naming the path when it does not exist.
     """
     reader = (spark.read.option("header", str(header).lower()).option("sep", sep)
               .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+              .option("ignoreTrailingWhiteSpace", "false").option("multiLine", str(multi_line).lower()))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     try:
         return reader.csv(path)
