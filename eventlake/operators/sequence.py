@@ -67,7 +67,8 @@ def with_sequence(df: DataFrame, keys: list[str], order: list[Column | str],
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     cond = [F.col("_pid") == F.col("_b_pid")] + [
         F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    # Every row has its block. As a left join it can only broadcast the blocks, not the rows.
     joined = tagged.join(blocks.withColumnRenamed("_pid", "_b_pid"),
-                         reduce(lambda a, b: a & b, cond), "inner")
+                         reduce(lambda a, b: a & b, cond), "left")
     return (joined.withColumn(name, (F.col("_before") + F.col("_local") - F.col("_start")).cast("bigint"))
             .drop("_pid", "_b_pid", "_local", "_start", "_before", *[f"_b_{k}" for k in keys]))

@@ -39,9 +39,14 @@ def test_peek_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan_of(topic_jobs.topic_peek(spark, small_dir))
 
 
-def test_sequence_numbers_range_partition_the_key(spark, small_dir):
-    plan = plan_of(event_jobs.sequence_numbers(spark, small_dir))
-    assert "rangepartitioning" in plan.lower()
+def test_sequence_numbers_range_partition_the_key(spark, small_dir, monkeypatch):
+    # The sorted rows are written before they are numbered, so their plan is read there.
+    plans = []
+    frame = type(spark.range(1))
+    write = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: plans.append(plan_of(self)) or write(self, *a, **k))
+    event_jobs.sequence_numbers(spark, small_dir)
+    assert any("rangepartitioning" in plan.lower() for plan in plans)
 
 
 @pytest.mark.parametrize("job", [event_jobs.daily_sales_by_country, event_jobs.orphan_purchases])
