@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlake.session import shared_root
+from eventlake.session import new_run_dir, shared_root
 
 _ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
@@ -55,8 +55,9 @@ def with_sequence(df: DataFrame, keys: list[str], order: list[Column | str],
                           .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
     # Range borders come from a sample, so computing the sorted rows twice could deal them
     # out differently. Both sides of the join below read one written copy.
-    shared_root(df.sparkSession)
-    tagged = tagged.checkpoint()
+    copy = new_run_dir(df.sparkSession, "sequence")
+    tagged.write.parquet(copy)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(copy)
     blocks = (tagged.groupBy("_pid", *keys)
               .agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -43,8 +43,13 @@ def test_sequence_numbers_range_partition_the_key(spark, small_dir, monkeypatch)
     # The sorted rows are written before they are numbered, so their plan is read there.
     plans = []
     frame = type(spark.range(1))
-    write = frame.checkpoint
-    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: plans.append(plan_of(self)) or write(self, *a, **k))
+    arrange = frame.sortWithinPartitions
+
+    def watched(self, *columns):
+        plans.append(plan_of(arrange(self, *columns)))
+        return arrange(self, *columns)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", watched)
     event_jobs.sequence_numbers(spark, small_dir)
     assert any("rangepartitioning" in plan.lower() for plan in plans)
 
