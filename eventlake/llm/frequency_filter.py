@@ -4,7 +4,8 @@ The filter stores a pair's count as its logarithm: the pair is inserted once for
 up to that of its count, and a lookup asks for one level after the other until one is
 missing. Tasks that count pairs each fill their own part of the filter, so its size is fixed
 and the workers get it whole. Frequent words are broadcast with exact counts, up to a fixed
-number; the rare rest of a text's words gets its counts by a join.
+number. Rare words and pairs beyond that stay in tables, and the tokens that need them get
+them by joins, so every count is used however large the corpus is.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ END = np.uint64(0x243F6A8885A308D3)
 FREQUENT_WORDS = 1 << 20
 FILTER_BITS = 28
 PROBES = 4
+#: Insertions for each probe and bit: half of the bits are set then.
+FILL = math.log(2)
 LEAST_COUNT = 2
 PAIR_WEIGHT = 0.2
 
@@ -54,9 +57,14 @@ def _places(keys: np.ndarray, level: int, bits: int, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PairModel:
-    """Exact counts of all tokens and the broadcast part: frequent words and the pair filter."""
+    """Exact counts of all tokens, the pairs beyond the filter, and the broadcast part.
+
+    That part holds the frequent words with their counts, the filter, and which of its
+    buckets have further pairs in the table.
+    """
 
     counts: DataFrame
+    more_pairs: DataFrame
     total: int
     distinct: int
     bucket_bits: int
@@ -70,8 +78,8 @@ class PairModel:
 def fit_pairs(docs: DataFrame) -> PairModel:
     """Count the tokens and token pairs of ``docs (text)``; a null text is one end token.
 
-    Pairs seen fewer than ``LEAST_COUNT`` times aren't stored. If the rest would overfill
-    the filter, the rarest pairs are left out and score by their word alone.
+    Pairs seen fewer than ``LEAST_COUNT`` times aren't stored. Of the rest, the most frequent
+    ones fill the filter and the others go to a table.
     """
     spark = docs.sparkSession
     bits = bucket_bits(spark)
@@ -109,21 +117,32 @@ def fit_pairs(docs: DataFrame) -> PairModel:
         first = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1]))
         pair, n = pair[order][first], np.add.reduceat(n[order], first, dtype=np.int64)
         level = np.where(n >= LEAST_COUNT, np.log2(np.maximum(n / LEAST_COUNT, 1)).astype(np.int64) + 1, 0)
-        # Half of the bits may be set: room for so many insertions, the most frequent pairs first.
-        room = int(math.log(2) * (size >> bits) / PROBES)
-        while level.sum() > room:
-            level[n == n[level > 0].min()] = 0
+        room = int(FILL * (size >> bits) / PROBES)
+        by_count = np.argsort(-n, kind="stable")
+        fits = np.zeros(len(n), bool)
+        fits[by_count] = np.cumsum(level[by_count]) <= room
         part = np.zeros(size >> bits, bool)
         for k in range(1, int(level.max()) + 1):
-            part[_places(pair[level >= k], k, bits, size) & ((size >> bits) - 1)] = True
+            part[_places(pair[fits & (level >= k)], k, bits, size) & ((size >> bits) - 1)] = True
+        more = ~fits & (level > 0)
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()),
-                         "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary())})
+                         "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
+                         "pairs": pa.array([pair[more].tobytes()], pa.binary()),
+                         "levels": pa.array([level[more].astype(np.int32).tobytes()], pa.binary())})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(joined(batch["pairs"], np.int64)), pa.array(joined(batch["levels"], np.int32))],
+                                             ["pair", "level"])
 
-    whole = np.zeros((1 << bits, (size >> bits) // 8), np.uint8)
-    for row in (texts.mapInArrow(collect, "bucket int, pairs binary, counts binary")
-                .groupBy("bucket").applyInArrow(fill, "bucket int, part binary").toLocalIterator()):
-        whole[row.bucket] = np.frombuffer(row.part, np.uint8)
-    return PairModel(counts, total, distinct, bits, spark.sparkContext.broadcast((word[order], n[order], whole.reshape(-1))))
+    parts = saved(texts.mapInArrow(collect, "bucket int, pairs binary, counts binary")
+                  .groupBy("bucket").applyInArrow(fill, "bucket int, part binary, pairs binary, levels binary"))
+    whole, more = np.zeros((1 << bits, (size >> bits) // 8), np.uint8), np.zeros(1 << bits, bool)
+    for row in parts.select("bucket", "part", (F.length("pairs") > 0).alias("more")).toLocalIterator():
+        whole[row.bucket], more[row.bucket] = np.frombuffer(row.part, np.uint8), row.more
+    more_pairs = parts.filter(F.length("pairs") > 0).select("pairs", "levels").mapInArrow(unpack, "pair long, level int")
+    return PairModel(counts, more_pairs, total, distinct, bits,
+                     spark.sparkContext.broadcast((word[order], n[order], whole.reshape(-1), more)))
 
 
 def pair_levels(keys: np.ndarray, bloom: np.ndarray, bits: int) -> np.ndarray:
@@ -141,52 +160,61 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs (doc_id, text)``.
 
     Scores are log10 probabilities of the whole text and its end. ``base_score`` uses each
-    token's count alone; ``score`` also the token before it, where that is a frequent word:
-    a fixed part of the probability is the share of its occurrences that this token
-    followed. ``n_known`` counts tokens that the model has seen. A null text counts as empty.
+    token's count alone; ``score`` also the token before it, if the model has seen that: a
+    fixed part of the probability is the share of its occurrences that this token followed.
+    ``n_known`` counts tokens that the model has seen. A null text counts as empty.
     """
     shared, bits = model.shared, model.bucket_bits
     total, distinct = model.total, model.distinct
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, count, bloom = shared.value
+        """Sums over the tokens that the broadcast part settles, and lists of the others."""
+        frequent, count, bloom, more = shared.value
         for batch in small_batches(batches):
-            sums, rare, part, sizes = [], [], [], []
+            sums, sizes, rest = [np.zeros((4, 0))], [np.zeros(1, np.int64)], [np.zeros((4, 0), np.int64)]
             for words, at in tokens(batch["text"]):
-                distinct_words, back = np.unique(words, return_inverse=True)
-                place = np.minimum(np.searchsorted(frequent, distinct_words), max(0, len(frequent) - 1))
-                n = (np.where(frequent[place] == distinct_words, count[place], 0) if len(frequent) else np.zeros(len(distinct_words), np.int64))[back]
-                before = np.concatenate((count[frequent == END], n[:-1])) if (frequent == END).any() else np.concatenate(([0], n[:-1]))
+                # The first token follows an end, as do all that begin a text.
+                own, back = np.unique(np.append(END, words), return_inverse=True)
+                place = np.searchsorted(frequent, own)
+                found = np.append(frequent, END)[place] == own
+                found &= place < len(frequent)
+                n = np.where(found, np.append(count, 0)[place], 0)[back]
+                # With all words in the broadcast part, one that isn't there has no count.
+                settled = (found | (len(frequent) == distinct))[back]
+                before, n = n[:-1], n[1:]
+                key = pairs(words)
                 level = np.zeros(len(words), np.int64)
-                usable = np.flatnonzero(before > 0)
-                level[usable] = pair_levels(pairs(words)[usable], bloom, bits)
+                usable = np.flatnonzero((before > 0) | ~settled[:-1])
+                level[usable] = pair_levels(key[usable], bloom, bits)
+                settled = settled[:-1] & settled[1:] & ((level > 0) | (before == 0) | ~more[(key >> np.uint64(64 - bits)).astype(np.int64)])
                 followed = np.where(level > 0, np.minimum(1.0, LEAST_COUNT * 2.0 ** (level - 1) / np.maximum(before, 1)), 0.0)
-                followed[before == 0] = -1  # no such context: the word alone decides
                 base = (n + 0.5) / (total + 0.5 * (distinct + 1))
-                mixed = np.where(followed < 0, base, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base)
-                known = n > 0
-                table = np.zeros((3, len(words) + 1))
-                np.cumsum([known, np.log10(base) * known, np.log10(mixed) * known], axis=1, out=table[:, 1:])
-                sums.append(np.vstack((np.diff(at), np.diff(table[:, at]))))
-                rare.append(words[~known].view(np.int64))
-                part.append(followed[~known])
-                sizes.append(np.diff(np.concatenate(([0], np.cumsum(~known)))[at]))
-            whole = np.concatenate([np.zeros((4, 0)), *sums], axis=1)
-            cuts = pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32())
+                mixed = np.where(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base, base)
+                table = np.zeros((4, len(words) + 1))
+                np.cumsum([(n > 0) & settled, np.log10(base) * settled, np.log10(mixed) * settled, ~settled], axis=1, out=table[:, 1:])
+                sums.append(np.vstack((np.diff(at), np.diff(table[:3, at]))))
+                sizes.append(np.diff(table[3, at]).astype(np.int64))
+                previous = np.append(END, words[:-1])
+                rest.append(np.stack([x[~settled].view(np.int64) for x in (words, previous, key, level)]))
+            whole, cuts = np.concatenate(sums, axis=1), pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(whole[0].astype(np.int64)), pa.array(whole[1].astype(np.int64)), pa.array(whole[2]), pa.array(whole[3]),
-                 pa.ListArray.from_arrays(cuts, pa.array(np.concatenate([np.zeros(0, np.int64), *rare]))),
-                 pa.ListArray.from_arrays(cuts, pa.array(np.concatenate([np.zeros(0), *part])))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "followed"])
+                [batch["doc_id"], *(pa.array(x.astype(np.int64)) for x in whole[:2]), *(pa.array(x) for x in whole[2:]),
+                 *(pa.ListArray.from_arrays(cuts, pa.array(x)) for x in np.concatenate(rest, axis=1))],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "previous", "pairs", "levels"])
 
     scored = saved(docs.select(F.col("doc_id").cast("long"), "text")
                    .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                                      "rare array<long>, followed array<double>")
+                                      "words array<long>, previous array<long>, pairs array<long>, levels array<long>")
                    .withColumn("row", F.monotonically_increasing_id()))
+    before = F.coalesce("n_before", F.lit(0))
+    level = F.greatest("levels", F.coalesce("level", F.lit(0)))
+    followed = F.when(level > 0, F.least(F.lit(1.0), LEAST_COUNT * F.pow(F.lit(2.0), level - 1) / F.greatest(before, F.lit(1)))).otherwise(0.0)
     base = model.unigram(F.coalesce("n", F.lit(0)))
-    mixed = F.when(F.col("each.followed") < 0, base).otherwise(PAIR_WEIGHT * F.col("each.followed") + (1 - PAIR_WEIGHT) * base)
-    rest = (scored.select("row", F.explode(F.arrays_zip("rare", "followed")).alias("each"))
-            .join(model.counts, F.col("each.rare") == F.col("word"), "left")
+    mixed = F.when(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base).otherwise(base)
+    rest = (scored.select("row", F.inline(F.arrays_zip("words", "previous", "pairs", "levels")))
+            .join(model.counts.withColumnRenamed("word", "words"), "words", "left")
+            .join(model.counts.select(F.col("word").alias("previous"), F.col("n").alias("n_before")), "previous", "left")
+            .join(model.more_pairs.withColumnRenamed("pair", "pairs"), "pairs", "left")
             .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10(mixed)).alias("more")))
     return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

@@ -83,11 +83,14 @@ def test_scores_equal_counts_and_use_the_word_before(docs):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
-def test_rare_words_get_their_counts_by_the_join(docs, monkeypatch):
-    monkeypatch.setattr("eventlake.llm.frequency_filter.FREQUENT_WORDS", 5)
-    got = {r.doc_id: r.base_score for r in score_texts(docs, fit_pairs(docs)).collect()}
-    expected = brute_force.base_scores([t for _, t in DOCS], DOCS)
-    assert got == pytest.approx({i: e[2] for i, e in expected.items()})
+def test_words_and_pairs_beyond_the_broadcast_part_count_the_same(docs, monkeypatch):
+    train = docs.filter("doc_id % 2 = 0")
+    whole = {r.doc_id: r for r in score_texts(docs, fit_pairs(train)).collect()}
+    for name, value in (("FREQUENT_WORDS", 5), ("FILL", 0.0)):
+        monkeypatch.setattr(f"eventlake.llm.frequency_filter.{name}", value)
+        for r in score_texts(docs, fit_pairs(train)).collect():
+            assert (r.n_tokens, r.n_known) == (whole[r.doc_id].n_tokens, whole[r.doc_id].n_known)
+            assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score))
 
 
 def test_mix_meets_the_targets(spark):
