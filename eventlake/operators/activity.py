@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlake.functions.json_lines import (DECLARED_FIELDS, ISO_TS_PATTERN, is_number_type,
-                                            json_type, string_field, utc_date)
+from eventlake.functions.json_lines import (DECLARED_FIELDS, is_number_type, json_type,
+                                            timestamp_field, utc_date)
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -116,8 +116,8 @@ def unknown_fields(events: DataFrame) -> DataFrame:
 
 # Fields whose presence is required by the schema.
 REQUIRED_FIELDS = ("event", "user_id", "ts")
-# Pattern that captures the fraction digits of ``amount`` as written in the line.
-AMOUNT_FRACTION_PATTERN = r'"amount"\s*:\s*-?\d+\.(\d+)'
+# An ``amount`` with a decimal point, as written in the line.
+AMOUNT_PATTERN = r'"amount"\s*:\s*(-?\d+\.\d+(?:[eE][+-]?\d+)?)'
 
 
 def schema_violations(events: DataFrame) -> DataFrame:
@@ -141,10 +141,13 @@ def schema_violations(events: DataFrame) -> DataFrame:
         problems.append(F.when(t.isNotNull() & (t != "VOID") & wrong,
                                F.struct(F.lit(field).alias("field"),
                                         F.lit("wrong_type").alias("problem"))))
-    ts_text = string_field(doc, "ts")
-    problems.append(F.when(ts_text.isNotNull() & ~ts_text.rlike(ISO_TS_PATTERN),
+    problems.append(F.when((json_type(doc, "ts") == "STRING") & timestamp_field(doc).isNull(),
                            F.struct(F.lit("ts").alias("field"), F.lit("bad_format").alias("problem"))))
-    digits = F.length(F.regexp_extract(F.col("raw"), AMOUNT_FRACTION_PATTERN, 1))
+    # The parsed number has lost its last zeros, so its text is looked up in the line; an
+    # amount inside another value is told apart by its number.
+    amount = F.when(is_number_type(json_type(doc, "amount")), F.variant_get(doc, "$.amount", "double"))
+    written = F.filter(F.regexp_extract_all("raw", F.lit(AMOUNT_PATTERN), F.lit(1)), lambda t: t.cast("double") == amount)
+    digits = F.length(F.regexp_extract(F.get(written, 0), r"\.(\d+)", 1))
     problems.append(F.when(is_number_type(json_type(doc, "amount")) & (digits > 2),
                            F.struct(F.lit("amount").alias("field"),
                                     F.lit("bad_format").alias("problem"))))

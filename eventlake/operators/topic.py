@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventlake.functions.json_lines import utc_date
 from eventlake.operators.joins import join_small
 from eventlake.operators.sequence import with_sequence
 
@@ -125,6 +126,48 @@ def peek(messages: DataFrame, n: int = 5) -> DataFrame:
             .where(F.col("_rn") <= n).drop("_rn"))
 
 
+def top_keys(messages: DataFrame, n: int = 5) -> DataFrame:
+    """Per partition and UTC day, the ``n`` keys with most messages and their share of all."""
+    place = ["msg_partition", "day"]
+    per_key = (messages.groupBy("msg_partition", utc_date(F.col("published_at")).alias("day"), "msg_key")
+               .agg(F.count("*").alias("n_messages")))
+    totals = per_key.groupBy(*place).agg(F.sum("n_messages").alias("_all"))
+    largest = Window.partitionBy(*place).orderBy(F.desc("n_messages"), "msg_key")
+    return (per_key.where(F.col("msg_key").isNotNull())
+            .withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= n)
+            .join(totals, place)
+            .select(*place, "rank", "msg_key", "n_messages", (F.col("n_messages") / F.col("_all")).alias("share")))
+
+
+def faulty_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Commits that moved a group back, or past the end its partition had at that time.
+
+    A partition's end is followed by the hour: within an hour message by message, before it
+    from one maximum per hour, so no task has to order a whole partition.
+    """
+    group = ["group_id", *PARTITION_KEYS]
+    once = commits.dropDuplicates(["commit_id"])
+    numbered = with_sequence(once, group, ["committed_at", "commit_id"], name="_n")
+    before = numbered.select(*group, (F.col("_n") + 1).alias("_n"), F.col("committed_offset").alias("previous_offset"))
+    hour = F.floor(F.unix_seconds("at") / 3600)
+    timeline = (messages.select(*PARTITION_KEYS, F.col("published_at").alias("at"), "msg_offset", F.lit(None).cast("bigint").alias("commit_id"))
+                .unionByName(once.select(*PARTITION_KEYS, F.col("committed_at").alias("at"), F.lit(None).cast("bigint").alias("msg_offset"), "commit_id"))
+                .withColumn("hour", hour))
+    in_order = Window.partitionBy(*PARTITION_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (timeline.groupBy(*PARTITION_KEYS, "hour").agg(F.max("msg_offset").alias("_max"))
+               .select(*PARTITION_KEYS, "hour", F.max("_max").over(in_order).alias("earlier")))
+    so_far = F.max("msg_offset").over(Window.partitionBy(*PARTITION_KEYS, "hour").orderBy("at"))
+    ends = (timeline.withColumn("so_far", so_far).where(F.col("commit_id").isNotNull())
+            .join(earlier, [*PARTITION_KEYS, "hour"])
+            .select("commit_id", (F.coalesce(F.greatest("so_far", "earlier"), F.lit(-1)) + 1).alias("end_offset")))
+    return (numbered.join(before, [*group, "_n"], "left").join(ends, "commit_id")
+            .withColumn("moved_back", F.coalesce(F.col("committed_offset") < F.col("previous_offset"), F.lit(False)))
+            .withColumn("past_end", F.col("committed_offset") > F.col("end_offset"))
+            .where("moved_back OR past_end")
+            .select("commit_id", *group, "consumer_id", "committed_at", "previous_offset", "committed_offset",
+                    "end_offset", "moved_back", "past_end"))
+
+
 def retention(messages: DataFrame, as_of: Column, retention_s: int) -> DataFrame:
     """Per partition, what remains after time-based retention at ``as_of``."""
     age_us = F.unix_micros(as_of) - F.unix_micros("published_at")

@@ -19,14 +19,14 @@ from eventlake.functions.json_lines import BLANK, MALFORMED, NOT_OBJECT, VALID
 from eventlake.functions.messages import (message_attributes, message_key,
                                           with_defaults_columns)
 from eventlake.operators import activity, attribution
-from eventlake.operators.events import (EVENT_COLUMNS, StrictScanError, filter_events,
+from eventlake.operators.events import (EVENT_COLUMNS, StrictScanError, assert_strict, filter_events,
                                         invalid_lines, parse_lines, run_counts,
                                         validation_report, valid_events)
 from eventlake.metrics import observed_metrics
 from eventlake.operators.sequence import with_sequence
 from eventlake.session import new_run_dir, table_path
 from eventlake.sources import catalog
-from eventlake.sources.files import (export_csv, read_event_lines, read_json_array, scan_csv,
+from eventlake.sources.files import (ARRAY_BYTES, export_csv, read_event_lines, read_json_array, scan_csv,
                                      scan_json, write_json_array, write_lines_as_jsonl)
 from eventlake.sources.lake import LakeZones
 
@@ -70,7 +70,7 @@ def _first_bad(rejected: DataFrame) -> dict | None:
 
 
 def extract_signups(lines: DataFrame, processed_root: str, strict: bool = False,
-                    event: str = "signup", shards: int | None = None) -> ExtractResult:
+                    event: str = "signup", array_bytes: int = ARRAY_BYTES) -> ExtractResult:
     """Keep one event type and publish it as JSON array files under the processed zone.
 
     One pass over the lines writes the matching events and the rejected lines together,
@@ -104,7 +104,7 @@ def extract_signups(lines: DataFrame, processed_root: str, strict: bool = False,
             raise StrictScanError(f"{first['reason']} line in {first['source_file']} at line {first['line_no']}")
     matched = split.where(F.col("kind") == "match")
     target = f"{root}/{event}s"
-    write_json_array(matched.select("line_id", "raw"), target, shards=shards)
+    write_json_array(matched.select("line_id", "raw"), target, max_bytes=array_bytes)
     metrics = observed_metrics(counter)
     if metrics is None:
         # Adaptive execution drops the observed node when nothing matched; count directly.
@@ -193,8 +193,14 @@ def signup_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.signups
 
 
-def line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation_report(lines_of(spark, data_dir))
+def line_validation_report(spark: SparkSession, data_dir: str, strict: bool = False,
+                           allow_blank: bool = False) -> DataFrame:
+    """Bad lines per file. ``strict`` fails at the first one instead, naming its file and
+    line; ``allow_blank`` lets blank lines pass."""
+    lines = lines_of(spark, data_dir)
+    if strict:
+        assert_strict(lines, allow_blank)
+    return validation_report(lines)
 
 
 def raw_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

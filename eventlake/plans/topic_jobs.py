@@ -187,13 +187,14 @@ def next_offsets(spark: SparkSession, topic_path: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], "msg_partition int, next_offset bigint")
 
 
-def publish_events(lines: DataFrame, topic_path: str, rejected_path: str,
-                   topic: str = DEFAULT_TOPIC, num_partitions: int = 12) -> DataFrame:
+def publish_events(lines: DataFrame, topic_path: str, rejected_path: str, topic: str = DEFAULT_TOPIC,
+                   num_partitions: int = 12, held: DataFrame | None = None) -> DataFrame:
     """Publish valid lines to a keyed topic stored as Parquet, appending.
 
     The key is the user id as text; equal keys share a partition. Offsets have no gaps, run
-    in line order and continue after the messages that a partition already holds. Rejected
-    non-blank lines are written aside.
+    in line order and continue after the messages that a partition already holds. ``held``
+    are messages of the topic that are stored elsewhere: their keys keep their partition.
+    Rejected non-blank lines are written aside.
     Returns the published messages with their ``line_id``.
     """
     spark = lines.sparkSession
@@ -201,10 +202,16 @@ def publish_events(lines: DataFrame, topic_path: str, rejected_path: str,
     valid = parsed.where(F.col("status") == VALID)
     keyed = valid.select(
         "line_id", message_key(F.col("doc")).alias("msg_key"), F.col("raw").alias("msg_value"))
-    keyed = keyed.withColumn("msg_partition",
-                             T.assign_partition(F.col("msg_key"), F.col("line_id"), num_partitions))
+    partition = T.assign_partition(F.col("msg_key"), F.col("line_id"), num_partitions)
+    if held is not None:
+        known = held.where("msg_key IS NOT NULL").groupBy("msg_key").agg(F.min("msg_partition").alias("known"))
+        keyed, partition = keyed.join(known, "msg_key", "left"), F.coalesce("known", partition)
+    keyed = keyed.select("line_id", "msg_key", "msg_value", partition.alias("msg_partition"))
     with_offsets = T.with_offsets(keyed, "line_id", checkpoint_input=True)
     ends = next_offsets(spark, topic_path)
+    if held is not None:
+        ends = (ends.union(held.groupBy("msg_partition").agg(F.max("msg_offset") + 1))
+                .groupBy("msg_partition").agg(F.max("next_offset").alias("next_offset")))
     published = with_offsets.join(ends, "msg_partition", "left").select(
         F.lit(topic).alias("topic"), "msg_partition",
         (F.col("msg_offset") + F.coalesce("next_offset", F.lit(0))).alias("msg_offset"), "msg_key", "msg_value",
@@ -227,6 +234,22 @@ def topic_publish(spark: SparkSession, data_dir: str, num_partitions: int = 12)
     return out.select("line_id", "msg_key", "msg_value", F.col("msg_partition").cast("int"), "msg_offset")
 
 
+def topic_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events published to a topic that holds messages already; returns the new ones."""
+    root = new_run_dir(spark, "topic_append")
+    out = publish_events(lines_of(spark, data_dir), f"{root}/topics/{DEFAULT_TOPIC}",
+                         f"{root}/topics/_rejected/{DEFAULT_TOPIC}", held=messages_of(spark, data_dir))
+    return out.select("line_id", "msg_key", "msg_value", F.col("msg_partition").cast("int"), "msg_offset")
+
+
+def topic_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.top_keys(messages_of(spark, data_dir))
+
+
+def consumer_commit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    commits = read_table(spark, table_path(data_dir, "offset_commits"), ["commit_id", *COMMIT_COLUMNS])
+    return T.faulty_commits(commits, messages_of(spark, data_dir))
+
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables registered as views under their own names;
@@ -302,3 +325,30 @@ TOPIC_GROUP_FANOUT_SQL = """
 SELECT g.group_id, m.msg_partition, m.msg_offset
 FROM topic_messages m CROSS JOIN (VALUES ('audit-a'), ('audit-b')) AS g(group_id)
 """
+
+TOPIC_KEY_SKEW_SQL = """
+WITH k AS (
+    SELECT msg_partition, CAST(timezone('UTC', published_at) AS DATE) AS day, msg_key, count(*) AS n
+    FROM topic_messages GROUP BY ALL
+), t AS (
+    SELECT *, sum(n) OVER (PARTITION BY msg_partition, day) AS total,
+           row_number() OVER (PARTITION BY msg_partition, day ORDER BY msg_key IS NULL, n DESC, msg_key) AS rank
+    FROM k
+)
+SELECT msg_partition, day, rank, msg_key, n AS n_messages, n / total AS share
+FROM t WHERE rank <= 5 AND msg_key IS NOT NULL
+"""
+
+CONSUMER_COMMIT_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM offset_commits),
+p AS (
+    SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, msg_partition
+                                          ORDER BY committed_at, commit_id) AS previous_offset,
+           coalesce((SELECT max(msg_offset) + 1 FROM topic_messages m WHERE m.topic = c.topic
+                     AND m.msg_partition = c.msg_partition AND m.published_at <= c.committed_at), 0) AS end_offset
+    FROM c
+)
+SELECT commit_id, group_id, topic, msg_partition, consumer_id, committed_at, previous_offset, committed_offset,
+       end_offset, coalesce(committed_offset < previous_offset, false) AS moved_back, committed_offset > end_offset AS past_end
+FROM p WHERE committed_offset < previous_offset OR committed_offset > end_offset
+"""

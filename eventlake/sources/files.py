@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: The most text that one JSON array file should hold.
+ARRAY_BYTES = 64 << 20
 LINE_COLUMNS = ["line_id", "source_file", "line_no", "line", "landed_at"]
 
 
@@ -69,30 +71,40 @@ def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_json(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines with schema inference: columns are the union of all keys found.
 
-    Inferred integers are widened to bigint and columns keep their inferred order;
-    lines that do not parse land in ``_corrupt_record``.
+    Columns keep their inferred order; lines that do not parse land in ``_corrupt_record``.
+    Keys that differ only by case are different keys: the later ones get a number after
+    their name, so that each column can be named. Blank lines are skipped.
     """
-    df = (spark.read.option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .option("allowSingleQuotes", "false")
-          .json(path))
-    return df.select(*[F.col(f"`{f.name}`").cast("bigint").alias(f.name)
-                       if f.dataType.typeName() in ("integer", "short", "byte") else F.col(f"`{f.name}`")
-                       for f in df.schema.fields])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+    # Only a session that heeds case can infer both of two such keys.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    schema = exact.read.options(**options).json(path).schema
+    names, taken = [], {name.lower() for name in schema.names}
+    for i, name in enumerate(schema.names):
+        unique, number = name, 2
+        if name.lower() in (n.lower() for n in schema.names[:i]):
+            while (unique := f"{name}_{number}").lower() in taken:
+                number += 1
+            taken.add(unique.lower())
+        names.append(unique)
+    parsed = spark.read.text(path).where(F.trim("value") != "").select(F.from_json("value", schema, options).alias("line"))
+    return parsed.select(F.inline(F.array("line"))).toDF(*names)
 
 
 def write_json_array(objects: DataFrame, path: str, text_col: str = "raw",
-                     shards: int | None = None, shard_key: str = "line_id") -> None:
+                     max_bytes: int = ARRAY_BYTES, shard_key: str = "line_id") -> None:
     """Write JSON objects as files that each hold one JSON array.
 
-    Objects are spread over ``shards`` arrays by a hash of ``shard_key`` (default: the
-    number of input partitions, at least the number of cores), so no task holds more
-    than its slice. Each array is written to its own ``shard=<k>`` folder, one file per
+    Objects are spread by a hash of ``shard_key`` over as many arrays as keep each near
+    half of ``max_bytes``, at least one for each core, so an array fits in one value and
+    one task whatever the size or compression of the input. Each array is written to its own ``shard=<k>`` folder, one file per
     array, whatever the shuffle coalesces. Arrays are built from the objects' original
     text, keeping unknown keys. When there are no objects a single ``[]`` file is written.
     """
     spark = objects.sparkSession
-    n = shards or max(objects.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    size = objects.agg(F.sum(F.octet_length(text_col) + 1)).first()[0] or 0
+    n = max(-(-2 * size // max_bytes), spark.sparkContext.defaultParallelism)
     arrays = (objects
               .withColumn("shard", F.pmod(F.xxhash64(F.col(shard_key)), F.lit(n)))
               .groupBy("shard")

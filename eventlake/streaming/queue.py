@@ -103,17 +103,19 @@ def drain_stream(messages: DataFrame, log: DataFrame, out_root: str, checkpoint:
             .trigger(availableNow=True).start())
 
 
-def finish_retries(spark: SparkSession, log: DataFrame, out_root: str, first_pass_id: int,
-                   max_passes: int = MAX_RECEIVES + 1) -> int:
-    """Run batch passes over the last retry rows until none remain; returns the last id used."""
+def finish_retries(spark: SparkSession, log: DataFrame, out_root: str, first_pass_id: int) -> int:
+    """Run batch passes over the last retry rows until none remain; returns the last id used.
+
+    This ends: every pass adds a receive to each message, and no message has more than
+    the allowed number.
+    """
     batch_id = first_pass_id
-    for _ in range(max_passes):
+    while True:
         pending = _retries_before(spark, out_root, batch_id)
         if pending.limit(1).count() == 0:
             return batch_id - 1
         process_pending(pending, log, out_root, batch_id)
         batch_id += 1
-    return batch_id - 1
 
 
 def last_batch_id(spark: SparkSession, out_root: str) -> int | None:

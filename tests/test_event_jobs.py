@@ -208,6 +208,38 @@ def test_sql_over_files_equals_activity(spark, data):
     assert got == brute.event_activity(events)
 
 
+def test_validation_report_can_be_strict(spark, tmp_path):
+    write_lines(spark, str(tmp_path), ["{}", "", "{}", "{}", "[1]"])
+    with pytest.raises(ValueError, match="blank line in .*f1.jsonl at line 1"):
+        J.line_validation_report(spark, str(tmp_path), strict=True)
+    with pytest.raises(ValueError, match="not_object line in .*f1.jsonl at line 2"):
+        J.line_validation_report(spark, str(tmp_path), strict=True, allow_blank=True)
+
+
+def test_inferred_scan_keeps_keys_that_differ_by_case(spark, tmp_path):
+    write_lines(spark, str(tmp_path), ['{"event":"a","Event":"b","n":1}', '{"event":"c","sub":{"x":1,"X":2}}', "", "{broken"])
+    got = J.json_inferred_scan(spark, str(tmp_path))
+    assert sorted(got.columns) == ["Event", "_corrupt_record", "event_2", "n", "sub"]
+    assert {(r["Event"], r["event_2"], r["n"], r["_corrupt_record"]) for r in got.collect()} == {
+        ("b", "a", 1, None), (None, "c", None, None), (None, None, None, "{broken")}
+
+
+def test_json_arrays_are_bounded_by_bytes(spark, data, tmp_path):
+    lines = J.lines_of(spark, data[0])
+    J.extract_signups(lines, str(tmp_path), array_bytes=100)
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(str(tmp_path / "signups"))
+    arrays = [json.loads(r["value"]) for r in files.collect()]
+    assert len(arrays) > 4 and sum(map(len, arrays)) == sum(e["event"] == "signup" for e in data[1])
+
+
+def test_badly_written_times_and_amounts(spark, tmp_path):
+    write_lines(spark, str(tmp_path), [
+        '{"event":"e","user_id":1,"ts":"2026-13-45T00:00:00Z","amount":1.2}', '{"event":"e","user_id":1,"ts":"2026-03-01T00:00:00Z","amount":1.230}',
+        '{"event":"e","user_id":1,"ts":"2026-03-01T00:00:00Z","meta":{"amount":1.2345},"amount":7}'])
+    got = {tuple(r) for r in J.schema_violation_report(spark, str(tmp_path)).collect()}
+    assert got == {("ts", "bad_format", 1), ("amount", "bad_format", 1)}
+
+
 def test_schema_violations_counts(spark, data):
     folder, events = data
     got = {(r["field"], r["problem"]): r["n_lines"] for r in J.schema_violation_report(spark, folder).collect()}
