@@ -117,14 +117,15 @@ def extract_signups(lines: DataFrame, processed_root: str, strict: bool = False,
 INGEST_SCHEMA = PROCESSED_EVENTS_SCHEMA + ", line_no bigint, line string, reason string, kind string, landing string"
 
 
-def ingest_events(lines: DataFrame, table_root: str) -> DataFrame:
+def ingest_events(lines: DataFrame, table_root: str, load: str | None = None) -> DataFrame:
     """Write the processed events table and the quarantine in one pass over the lines.
 
     The output is partitioned by ``kind`` (``events`` for valid lines, ``quarantine``
     for malformed ones with line id, file, line number and text), by UTC ``event_date`` and
-    by ``landing``, the hour in which the lines arrived. Blank lines are skipped. Only the
-    partitions present in this input are rewritten, so ingesting an hour again replaces its
-    own rows and late events join those of their date. Rows are rebalanced by partition
+    by ``landing``: the name of this ``load``, or by default the hour in which each line
+    arrived. Blank lines are skipped. Only the partitions present in this input are
+    rewritten, so ingesting a load or an hour again replaces its own rows, and late events
+    join those of their date. Name the load when it spans many hours: that keeps files few. Rows are rebalanced by partition
     before the write, which keeps files few and splits large partitions.
     Returns the processed events (``kind=events``).
     """
@@ -135,7 +136,7 @@ def ingest_events(lines: DataFrame, table_root: str) -> DataFrame:
     bad = kind == "quarantine"
     (parsed.select(*PROCESSED_EVENT_COLUMNS, "line_no",
                    F.when(bad, F.col("line")).alias("line"), F.when(bad, status).alias("reason"),
-                   kind.alias("kind"), F.date_format("landed_at", "yyyy-MM-dd-HH").alias("landing"))
+                   kind.alias("kind"), (F.date_format("landed_at", "yyyy-MM-dd-HH") if load is None else F.lit(load)).alias("landing"))
      .where(F.col("kind").isNotNull()).hint("rebalance", "kind", "event_date", "landing")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind", "event_date", "landing").parquet(table_root))
@@ -205,7 +206,7 @@ def line_validation_report(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def raw_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "raw_event_ingest")
-    return ingest_events(lines_of(spark, data_dir), f"{root}/processed/events")
+    return ingest_events(lines_of(spark, data_dir), f"{root}/processed/events", load="all")
 
 
 def invalid_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +253,7 @@ def events_per_sales_country(spark: SparkSession, data_dir: str) -> DataFrame:
     join is tiny.
     """
     zones = LakeZones.under_prefix(new_run_dir(spark, "events_per_sales_country"))
-    events = ingest_events(lines_of(spark, data_dir), zones.path("processed", "events"))
+    events = ingest_events(lines_of(spark, data_dir), zones.path("processed", "events"), load="all")
     path = export_sales(events, zones.processed)
     sales = read_sales_csv(spark, path, infer=False).select("country")
     per_country = (events.where(F.col("country").isNotNull())

@@ -39,9 +39,10 @@ class DatasetSpec:
     fmt: str  # parquet, json_array, csv or text
 
 
-def refresh_zones(spark: SparkSession, input_path: str, zones: LakeZones) -> DataFrame:
+def refresh_zones(spark: SparkSession, input_path: str, zones: LakeZones, load: str | None = None) -> DataFrame:
     """Run the three zones from landed lines at ``input_path``; one row per dataset written
-    with its row count. A missing input is logged and skipped (no rows).
+    with its row count. A missing input is logged and skipped (no rows). ``load`` names the
+    lines in the processed events, see ``ingest_events``.
 
     raw/events: the lines as text, untouched (blank and malformed lines included);
     processed/events: the typed events (with their quarantine), parsed once;
@@ -56,7 +57,7 @@ def refresh_zones(spark: SparkSession, input_path: str, zones: LakeZones) -> Dat
     counts: list[tuple[str, str, int]] = []
     counts.append(("raw", "events", publish(lines.select(F.col("line").alias("value")), zones,
                                            "raw", "events", fmt="text")))
-    events = ingest_events(lines, zones.path("processed", "events"))
+    events = ingest_events(lines, zones.path("processed", "events"), load)
     counts.append(("processed", "events", events.count()))
     signups = filter_events(events, "signup")
     write_json_array(signups.select("line_id", "raw"), zones.path("processed", "signups"))
@@ -71,7 +72,7 @@ def refresh_zones(spark: SparkSession, input_path: str, zones: LakeZones) -> Dat
 
 def lake_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = LakeZones.under_prefix(new_run_dir(spark, "lake_zone_refresh"))
-    return refresh_zones(spark, table_path(data_dir, "event_lines"), zones)
+    return refresh_zones(spark, table_path(data_dir, "event_lines"), zones, load="all")
 
 
 def _row_count(spark: SparkSession, spec: DatasetSpec) -> DataFrame | None:
@@ -110,7 +111,7 @@ def check_datasets(spark: SparkSession, specs: list[DatasetSpec], min_rows: int
 def dataset_checks(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
     """Produce the pipeline's outputs with the zone refresh, then check each of them."""
     zones = LakeZones.under_prefix(new_run_dir(spark, "dataset_checks"))
-    refresh_zones(spark, table_path(data_dir, "event_lines"), zones)
+    refresh_zones(spark, table_path(data_dir, "event_lines"), zones, load="all")
     specs = [DatasetSpec("signups", zones.path("processed", "signups"), "json_array"),
              DatasetSpec("events", zones.path("processed", "events") + "/kind=events", "parquet"),
              DatasetSpec("event_activity", zones.path("curated", "event_activity"), "parquet"),

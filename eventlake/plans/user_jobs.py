@@ -104,7 +104,7 @@ def erase_users(lines: DataFrame, users: DataFrame, root: str) -> DataFrame:
     (written.where("kind = 'erased'").groupBy("erased_user").agg(F.count("*").alias("n_lines"))
      .write.parquet(f"{root}/erased_per_user"))
     kept = written.where("kind = 'kept'").select(*LINE_COLUMNS)
-    ingest_events(kept, f"{root}/processed/events")
+    ingest_events(kept, f"{root}/processed/events", load="kept")
     return kept
 
 
