@@ -79,8 +79,8 @@ def fit_grades(rated: DataFrame, grades: int, max_rows: int = 12_000, least_docs
     chosen = (rated.filter("doc_id IS NOT NULL AND grade IS NOT NULL")
               .select("text", F.col("grade").cast("int").alias("grade"), F.xxhash64("doc_id", "grade").alias("draw")))
     total = chosen.count()
-    if total > max_rows:  # a little more than the bound is drawn by hash, then cut exactly
-        share = min(1.0, 1.1 * max_rows / total)
+    share = 1.1 * max_rows / max(1, total)
+    if share < 1:  # a little more than the bound is drawn by hash, then cut exactly
         chosen = chosen.filter(F.col("draw") < int((2 * share - 1) * (1 << 63)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

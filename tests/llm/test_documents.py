@@ -128,6 +128,14 @@ def test_grades_of_held_out_texts(spark):
     assert list(model.thresholds) == sorted(model.thresholds)
 
 
+@pytest.mark.parametrize("max_rows", [200, 191, 150])
+def test_grades_are_fitted_to_slightly_more_ratings_than_are_used(spark, max_rows):
+    rows = spark.createDataFrame([(i, "good text" if i % 2 else "BAD !!", i % 2) for i in range(200)], "doc_id long, text string, grade int")
+    graded = grade_texts(rows, fit_grades(rows, 2, max_rows=max_rows)).collect()
+    assert len(graded) == 200
+    assert all((r.p_top >= 0.5) == (r.doc_id % 2 == 1) for r in graded)
+
+
 def test_token_ids_equal_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
