@@ -120,7 +120,7 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int) -> list[np.ndar
     """
     rolled = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
-        rolled = rolled * _BASE + words[k:len(words) - size + 1 + k]
+        rolled = rolled * _BASE + words[k:k + len(rolled)]
     rolled = mix(rolled)
     sets = []
     for i, j in zip(at[:-1], at[1:]):

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,7 +12,7 @@ import brute_force
 from eventlake.llm.frequency_filter import fit_pairs, score_texts
 from eventlake.llm.graded_quality import fit_grades, grade_texts
 from eventlake.llm.mixing import mix_sources
-from eventlake.llm.parity_join import similar_documents
+from eventlake.llm.parity_join import shingle_sets, similar_documents
 from eventlake.llm.repeated_lines import repeated_units, without_repeated_units
 from eventlake.llm.suffix_dedup import without_repeated_bytes
 from eventlake.llm.word_bpe import WordBpe, encode_texts, token_digests
@@ -73,6 +74,11 @@ def test_lines_of_earlier_documents_go(spark):
     assert {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in repeated_units(rows).collect()} == {(1, 30, 53, 1), (2, 0, 24, 1)}
 
 
+@pytest.mark.parametrize("words", range(1, 8))
+def test_a_short_document_alone_is_one_shingle(words):
+    assert [len(s) for s in shingle_sets(pa.array([" ".join("abcdefg"[:words])]), 5)] == [max(1, words - 4)]
+
+
 def test_scores_equal_counts_and_use_the_word_before(docs):
     train = docs.filter("doc_id % 2 = 0")
     got = {r.doc_id: r for r in score_texts(docs, fit_pairs(train)).collect()}
