@@ -30,7 +30,6 @@ FILTER_BITS = 28
 PROBES = 4
 #: Insertions for each probe and bit: half of the bits are set then.
 FILL = math.log(2)
-LEAST_COUNT = 2
 PAIR_WEIGHT = 0.2
 
 
@@ -78,8 +77,7 @@ class PairModel:
 def fit_pairs(docs: DataFrame) -> PairModel:
     """Count the tokens and token pairs of ``docs (text)``; a null text is one end token.
 
-    Pairs seen fewer than ``LEAST_COUNT`` times aren't stored. Of the rest, the most frequent
-    ones fill the filter and the others go to a table.
+    The most frequent pairs fill the filter and the others go to a table.
     """
     spark = docs.sparkSession
     bits = bucket_bits(spark)
@@ -116,7 +114,7 @@ def fit_pairs(docs: DataFrame) -> PairModel:
         order = np.argsort(pair)
         first = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1]))
         pair, n = pair[order][first], np.add.reduceat(n[order], first, dtype=np.int64)
-        level = np.where(n >= LEAST_COUNT, np.log2(np.maximum(n / LEAST_COUNT, 1)).astype(np.int64) + 1, 0)
+        level = np.log2(n).astype(np.int64) + 1
         room = int(FILL * (size >> bits) / PROBES)
         by_count = np.argsort(-n, kind="stable")
         fits = np.zeros(len(n), bool)
@@ -124,11 +122,10 @@ def fit_pairs(docs: DataFrame) -> PairModel:
         part = np.zeros(size >> bits, bool)
         for k in range(1, int(level.max()) + 1):
             part[_places(pair[fits & (level >= k)], k, bits, size) & ((size >> bits) - 1)] = True
-        more = ~fits & (level > 0)
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()),
                          "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
-                         "pairs": pa.array([pair[more].tobytes()], pa.binary()),
-                         "levels": pa.array([level[more].astype(np.int32).tobytes()], pa.binary())})
+                         "pairs": pa.array([pair[~fits].tobytes()], pa.binary()),
+                         "levels": pa.array([level[~fits].astype(np.int32).tobytes()], pa.binary())})
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +184,7 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
                 usable = np.flatnonzero((before > 0) | ~settled[:-1])
                 level[usable] = pair_levels(key[usable], bloom, bits)
                 settled = settled[:-1] & settled[1:] & ((level > 0) | (before == 0) | ~more[(key >> np.uint64(64 - bits)).astype(np.int64)])
-                followed = np.where(level > 0, np.minimum(1.0, LEAST_COUNT * 2.0 ** (level - 1) / np.maximum(before, 1)), 0.0)
+                followed = np.where(level > 0, np.minimum(1.0, 2.0 ** (level - 1) / np.maximum(before, 1)), 0.0)
                 base = (n + 0.5) / (total + 0.5 * (distinct + 1))
                 mixed = np.where(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base, base)
                 table = np.zeros((4, len(words) + 1))
@@ -208,7 +205,7 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
                    .withColumn("row", F.monotonically_increasing_id()))
     before = F.coalesce("n_before", F.lit(0))
     level = F.greatest("levels", F.coalesce("level", F.lit(0)))
-    followed = F.when(level > 0, F.least(F.lit(1.0), LEAST_COUNT * F.pow(F.lit(2.0), level - 1) / F.greatest(before, F.lit(1)))).otherwise(0.0)
+    followed = F.when(level > 0, F.least(F.lit(1.0), F.pow(F.lit(2.0), level - 1) / F.greatest(before, F.lit(1)))).otherwise(0.0)
     base = model.unigram(F.coalesce("n", F.lit(0)))
     mixed = F.when(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base).otherwise(base)
     rest = (scored.select("row", F.inline(F.arrays_zip("words", "previous", "pairs", "levels")))

@@ -1,5 +1,6 @@
 """Document operators against plain Python on small made-up texts, odd rows included."""
 
+import math
 import os
 import random
 
@@ -79,6 +80,14 @@ def test_a_short_document_alone_is_one_shingle(words):
     assert [len(s) for s in shingle_sets(pa.array([" ".join("abcdefg"[:words])]), 5)] == [max(1, words - 4)]
 
 
+def test_pairs_seen_once_count(spark):
+    train = spark.createDataFrame([("one two",), ("one three",)], "text string")
+    row = score_texts(spark.createDataFrame([(1, "one two")], "doc_id long, text string"), fit_pairs(train)).first()
+    # Each token's count among six, and the share of the word before it that it followed.
+    expected = sum(math.log10(0.2 * share + 0.8 * (n + 0.5) / (6 + 0.5 * 5)) for n, share in ((2, 1), (1, 0.5), (2, 1)))
+    assert row.score == pytest.approx(expected)
+
+
 def test_scores_equal_counts_and_use_the_word_before(docs):
     train = docs.filter("doc_id % 2 = 0")
     got = {r.doc_id: r for r in score_texts(docs, fit_pairs(train)).collect()}
