@@ -41,8 +41,11 @@ def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier document has, with the offsets of what went."""
-    return without_repeated_units(_table(spark, data_dir, "documents"))
+    """All documents without the lines that stand earlier, with the offsets of what went.
+
+    Every line that has a word is judged, however short it is.
+    """
+    return without_repeated_units(_table(spark, data_dir, "documents"), min_words=1)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

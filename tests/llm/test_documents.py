@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import brute_force
+from eventlake.llm import jobs
 from eventlake.llm.frequency_filter import fit_pairs, score_texts
 from eventlake.llm.graded_quality import fit_grades, grade_texts
 from eventlake.llm.mixing import mix_sources
@@ -75,6 +76,12 @@ def test_lines_of_earlier_documents_go(spark):
     assert {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in repeated_units(rows).collect()} == {(1, 30, 53, 1), (2, 0, 24, 1)}
 
 
+def test_short_lines_of_earlier_documents_go(spark, out_dir):
+    texts = ["Share this\n\nfirst text\nAll rights reserved.", "share  this\n\nsecond text\n日本語の文章です。", "日本語の文章です。\nAll rights reserved.\nend"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
+    assert {r.doc_id: r.text for r in jobs.line_dedup(spark, out_dir).collect()} == {0: texts[0], 1: "\nsecond text\n日本語の文章です。", 2: "end"}
+
+
 @pytest.mark.parametrize("words", range(1, 8))
 def test_a_short_document_alone_is_one_shingle(words):
     assert [len(s) for s in shingle_sets(pa.array([" ".join("abcdefg"[:words])]), 5)] == [max(1, words - 4)]
