@@ -1,7 +1,9 @@
 """Raw documents to token ids: grade, drop near copies, cut repeated passages, mix, encode.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, with the
-columns of ``documents``; the last returns their token ids instead of their texts.
+columns of ``documents``; the last returns their token ids instead of their texts. Every row
+is a document of its own, also if it shares its ``doc_id`` with others or has none: equal
+rows are near copies, of which one stays, and rows that differ in their text all take part.
 """
 
 from __future__ import annotations
@@ -17,37 +19,58 @@ from eventlake.llm.mixing import mix_sources
 from eventlake.llm.parity_join import similar_documents
 from eventlake.llm.suffix_dedup import without_repeated_bytes
 from eventlake.llm.word_bpe import encode_texts
+from eventlake.operators.sequence import with_sequence
 from eventlake.session import new_run_dir, table_path
 
 #: Passages shorter than this are common phrases, not copies.
 PASSAGE_BYTES = 150
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` that no two rows share, in the order of ``doc_id``, null last."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row_id", F.col("doc_id"))
+    return with_sequence(docs, [], [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")], name="row_id")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The rows with their ``row_id`` as ``doc_id``, for operators that tell documents apart by that."""
+    return rows.drop("doc_id").withColumnRenamed("row_id", "doc_id")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose chance of the top grade is at least one half."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    graded = grade_texts(docs, fit_grades(jobs.rated_documents(docs, labels), jobs.GRADES))
-    return docs.join(graded.filter("p_top >= 0.5").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    graded = grade_texts(by_row(rows), fit_grades(jobs.rated_documents(docs, labels), jobs.GRADES))
+    good = graded.filter("p_top >= 0.5").select(F.col("doc_id").alias("row_id"))
+    return rows.join(good, "row_id", "left_semi").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every group that shares four fifths of its five-word shingles."""
-    groups = similar_documents(docs, shingle_words=5, percent=80)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = with_row_ids(docs)
+    groups = similar_documents(by_row(rows), shingle_words=5, percent=80)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has; those with nothing left go."""
-    kept = without_repeated_bytes(docs, PASSAGE_BYTES, whole_characters=True).filter("n_removed < n_bytes OR n_bytes = 0")
+    rows = with_row_ids(docs)
+    kept = without_repeated_bytes(by_row(rows), PASSAGE_BYTES, whole_characters=True).filter("n_removed < n_bytes OR n_bytes = 0")
     text = F.decode("kept", "UTF-8")
-    return (docs.drop("text", "n_chars").join(kept.select("doc_id", text.alias("text"), F.length(text).cast("long").alias("n_chars")), "doc_id")
+    cut = kept.select(F.col("doc_id").alias("row_id"), text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    return (rows.drop("text", "n_chars").join(cut, "row_id")
             .select(*docs.columns))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    repeats = mix_sources(docs, jobs.SOURCE_WEIGHTS, budget=1.5, max_repeats=2).filter("repeats > 0").select("doc_id", "repeats")
-    return (docs.join(repeats, "doc_id").withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))))
+    rows = with_row_ids(docs)
+    mixed = mix_sources(by_row(rows), jobs.SOURCE_WEIGHTS, budget=1.5, max_repeats=2).filter("repeats > 0")
+    return (rows.join(mixed.select(F.col("doc_id").alias("row_id"), "repeats"), "row_id").withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))))
             .select(*docs.columns))
 
 
