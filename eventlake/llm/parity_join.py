@@ -67,8 +67,9 @@ class BlockKeys:
         largest = n * 100 // self.percent
         band = int(np.searchsorted(self.bands, n))
         keys = [self._shown(shingles, common, band, min(largest, self.bands[band]))]
-        if largest > self.bands[band]:
-            keys.append(self._shown(shingles, common, band + 1, largest))
+        while largest > self.bands[band]:
+            band += 1
+            keys.append(self._shown(shingles, common, band, min(largest, self.bands[band])))
         return np.concatenate(keys)
 
     def _shown(self, shingles: np.ndarray, common: np.ndarray, band: int, partner: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from eventlake.llm import jobs
 from eventlake.llm.frequency_filter import fit_pairs, score_texts
 from eventlake.llm.graded_quality import fit_grades, grade_texts
 from eventlake.llm.mixing import mix_sources
-from eventlake.llm.parity_join import shingle_sets, similar_documents
+from eventlake.llm.parity_join import BlockKeys, shingle_sets, similar_documents
 from eventlake.llm.repeated_lines import repeated_units, without_repeated_units
 from eventlake.llm.suffix_dedup import without_repeated_bytes
 from eventlake.llm.word_bpe import WordBpe, encode_texts, token_digests
@@ -56,6 +57,16 @@ def test_similar_documents_equal_all_pairs(docs, size, percent):
     assert got == brute_force.similar_documents(DOCS, size, percent)
 
 
+@pytest.mark.parametrize("percent", [30, 50, 60, 66, 80, 90])
+def test_linked_sets_of_any_size_share_a_key(percent):
+    rng, keys = np.random.default_rng(6), BlockKeys(percent)
+    for n in [*range(1, 60), 200, 1000]:
+        large = np.unique(rng.integers(0, 1 << 63, n * 100 // percent, dtype=np.uint64))
+        small = np.sort(rng.permutation(large)[:n])
+        shown = [keys.of(s, np.zeros(len(s), bool)) for s in (small, large)]
+        assert len(np.intersect1d(*shown)), n
+
+
 @pytest.mark.parametrize("size", [20, 50])
 def test_bytes_of_earlier_documents_go(docs, size):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_bytes(docs, size).collect()}
