@@ -10,14 +10,15 @@ per host before anything is joined.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.suffixes import TWO_LABEL_SUFFIXES
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Suffixes of two labels under which anyone can register a domain; others have one label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "co.za", "com.cn")
 
 
 def url_host(url: Column) -> Column:
@@ -42,32 +43,39 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*tests) if tests else F.lit(None).cast("string")
 
 
-def suffix_of(host: Column) -> Column:
-    """``com`` for most hosts, ``co.uk`` for those under a two-label suffix."""
+def _listed(pair: Column, suffixes: Collection[str]) -> Column:
+    """Whether two labels are one of ``suffixes``; one long literal, as thousands of them slow planning."""
+    return F.lit(f" {' '.join(suffixes)} ").contains(F.concat(F.lit(" "), pair, F.lit(" ")))
+
+
+def suffix_of(host: Column, suffixes: Collection[str] = TWO_LABEL_SUFFIXES) -> Column:
+    """``com`` for most hosts, ``co.uk`` for those under one of the two-label ``suffixes``."""
     pair = F.substring_index(host, ".", -2)
-    return F.when(pair.isin(*TWO_LABEL_SUFFIXES), pair).otherwise(F.substring_index(host, ".", -1))
+    return F.when(_listed(pair, suffixes), pair).otherwise(F.substring_index(host, ".", -1))
 
 
-def domain_of(host: Column) -> Column:
+def domain_of(host: Column, suffixes: Collection[str] = TWO_LABEL_SUFFIXES) -> Column:
     """The registered domain: the suffix and the label before it."""
-    return F.when(F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES),
+    return F.when(_listed(F.substring_index(host, ".", -2), suffixes),
                   F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, bound_sd: float = 1.64) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, bound_sd: float = 1.64,
+                    suffixes: Collection[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """``host, n_labelled, mean, bound`` for every distinct host of ``hosts`` and ``outcomes``.
 
     ``outcomes`` has ``host`` and boolean ``good``; rows with a null in either or an
     empty host are left out. ``mean`` is the posterior share of good pages, ``bound`` lies ``bound_sd``
     standard deviations below it. The weight of each prior is fitted to how much the shares
-    of its children differ. Without any outcome every mean is one half.
+    of its children differ. Without any outcome every mean is one half. ``suffixes`` are those
+    of two labels; all others have one.
     """
     counts = (outcomes.filter("host != '' AND good IS NOT NULL").groupBy("host")
               .agg(F.count("*").alias("n"), F.count_if("good").alias("g"))
               .unionByName(hosts.select("host", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("g"))
                            .filter("host IS NOT NULL").distinct())
               .groupBy("host").agg(F.sum("n").alias("n"), F.sum("g").alias("g"))
-              .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("host"))))
+              .withColumn("domain", domain_of(F.col("host"), suffixes)).withColumn("suffix", suffix_of(F.col("host"), suffixes)))
     level = counts.groupBy().agg(((F.coalesce(F.sum("g"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("up"))
     parents: list[str] = []
     for names in (["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]):

@@ -68,6 +68,14 @@ def test_rules_and_verdicts(spark, outcomes):
     assert {k: (r.host, r.path, r.rule, r.verdict) for k, r in got.items()} == {k: c[1:] for k, c in enumerate(cases)}
 
 
+def test_sites_under_a_two_label_suffix_are_domains_of_their_own(spark):
+    from eventlake.llm.host_reputation import domain_of, suffix_of
+    cases = {"www.a.com.mx": ("com.mx", "a.com.mx"), "b.co.kr": ("co.kr", "b.co.kr"), "x.tax.gov.uk": ("gov.uk", "tax.gov.uk"),
+             "www.a.com": ("com", "a.com"), "www.b.de": ("de", "b.de")}
+    hosts = spark.createDataFrame([(h,) for h in cases], "host string")
+    assert {r.host: (r.s, r.d) for r in hosts.select("host", suffix_of(hosts.host).alias("s"), domain_of(hosts.host).alias("d")).collect()} == cases
+
+
 def test_hosts_lean_on_their_domain(spark, outcomes):
     from eventlake.llm.host_reputation import url_host
     hosts = spark.createDataFrame([("new.a.com",), ("new.b.com",), ("other.org",)], "host string")
