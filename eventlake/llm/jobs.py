@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.collocations import collocations
 from eventlake.llm.cover_search import top_products
 from eventlake.llm.frequency_filter import fit_pairs, score_texts
 from eventlake.llm.graded_quality import fit_grades, grade_texts
@@ -15,9 +16,10 @@ from eventlake.llm.mixing import mix_sources
 from eventlake.llm.parity_join import similar_documents
 from eventlake.llm.repeated_lines import without_repeated_units
 from eventlake.llm.sign_hashing import similar_vectors
+from eventlake.llm.slot_sharding import assign_shards
 from eventlake.llm.suffix_dedup import without_repeated_bytes
 from eventlake.llm.word_bpe import token_digests
-from eventlake.session import table_path
+from eventlake.session import new_run_dir, table_path
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Grades of a rated document: 0 toxic, 1 low quality, 2 good.
@@ -114,3 +116,15 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without 50-byte strings that an earlier document has, as a digest."""
     return without_repeated_bytes(_table(spark, data_dir, "documents"), min_bytes=50).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards that hold nearly equal bytes."""
+    placed = assign_shards(_table(spark, data_dir, "documents"), 40, f"{new_run_dir(spark, 'shards')}/slot_map")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together best."""
+    return collocations(_table(spark, data_dir, "documents"), min_count=30, top=2000, covered_percent=80)
