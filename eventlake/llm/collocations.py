@@ -8,7 +8,8 @@ its suffixes sorted, with equal ones merged into a leaf and its count. The count
 prefixes above the subtrees are known from dividing them.
 
 Suffixes end before words that are too rare to be in any result, at punctuation and at the
-end of a text. They travel as packed cells with a dictionary of 64-bit word hashes each.
+end of a text. They travel as packed cells of word numbers; words beyond the numbered ones
+are known by 64-bit hashes in a dictionary of the cell.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ DEPTH = 4
 #: Suffixes that one group may hold; a task needs about a hundred bytes for each.
 GROUP_SUFFIXES = 1 << 21
 BITMAP_BITS = 27
+#: So many words are known to all tasks by number, whatever the size of the corpus.
+NUMBERED_WORDS = 1 << 20
 
 _ENDS = np.isin(np.arange(256), np.frombuffer(PUNCTUATION.encode(), np.uint8))
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -63,54 +66,92 @@ def _hashes(texts: pa.Array) -> np.ndarray:
     return span_hashes(prefix_sums(data), bounds[:-1], bounds[1:])
 
 
-def _suffixes(batch: pa.RecordBatch, frequent: np.ndarray) -> np.ndarray:
-    """The keys of up to four words from every place on, one column each; 0 where a suffix has ended."""
+class Numbering:
+    """Short codes for the most frequent words: 1, 2 and so on by frequency; 0 ends a suffix.
+
+    Other words get codes above these, which only hold beside a dictionary of their keys.
+    """
+
+    def __init__(self, by_frequency: np.ndarray):
+        self.keys = np.concatenate((np.zeros(1, np.uint64), by_frequency))
+        self.order = np.argsort(self.keys).astype(np.uint32)
+        self.sorted = self.keys[self.order]
+
+    def codes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of ``keys`` and the dictionary of those without a number."""
+        at = np.minimum(np.searchsorted(self.sorted, keys), len(self.sorted) - 1)
+        codes, others = self.order[at], self.sorted[at] != keys
+        dictionary, places = np.unique(keys[others], return_inverse=True)
+        codes[others] = len(self.keys) + places
+        return codes, dictionary
+
+
+def _suffixes(batch: pa.RecordBatch, frequent: np.ndarray, numbers: Numbering) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of up to four words from every place on, one row each, and their dictionary."""
     data, bounds = text_bytes(batch["text"])
     salt = _hashes(pc.fill_null(batch["lang"], "und")) * _STEP
-    found = [np.zeros((DEPTH, 0), np.uint64)]
+    all_keys, all_joined = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for first, last in text_slices(data, bounds):
         text = data[bounds[first]:bounds[last]]
         plain = _PLAIN[text]
         starts, ends, at = word_spans(plain, bounds[first:last + 1] - bounds[first])
         doc = np.repeat(np.arange(first, last), np.diff(at))
-        keys = mix(span_hashes(prefix_sums(plain), starts, ends) + salt[doc])
-        known, piece = marked(frequent, keys), np.cumsum(_ENDS[text], dtype=np.int64)[starts]
-        goes_on = np.zeros(len(keys), bool)
-        goes_on[:-1] = known[1:] & known[:-1] & (piece[1:] == piece[:-1]) & (doc[1:] == doc[:-1])
-        here = np.flatnonzero(goes_on)
-        columns, alive = [keys[here]], np.ones(len(here), bool)
-        for k in range(1, DEPTH):
-            alive = alive & goes_on[np.minimum(here + k - 1, len(keys) - 1)]
-            columns.append(np.where(alive, keys[np.minimum(here + k, len(keys) - 1)], np.uint64(0)))
-        found.append(np.stack(columns))
-    return np.concatenate(found, axis=1)
+        piece = np.cumsum(_ENDS[text], dtype=np.int64)[starts]
+        joined = np.zeros(len(starts), bool)
+        joined[:-1] = (piece[1:] == piece[:-1]) & (doc[1:] == doc[:-1])
+        all_keys.append(mix(span_hashes(prefix_sums(plain), starts, ends) + salt[doc]))
+        all_joined.append(joined)
+    keys, goes_on = np.concatenate(all_keys), np.concatenate(all_joined)
+    known = marked(frequent, keys)
+    goes_on &= known
+    goes_on[:-1] &= known[1:]
+    codes = np.zeros(len(keys) + DEPTH, np.uint32)
+    codes[:len(keys)][known], dictionary = numbers.codes(keys[known])
+    here = np.flatnonzero(goes_on)
+    rows, alive = [codes[here]], np.ones(len(here), bool)
+    goes_on = np.concatenate((goes_on, np.zeros(DEPTH, bool)))
+    for k in range(1, DEPTH):
+        alive = alive & goes_on[here + k - 1]
+        rows.append(codes[here + k] * alive)
+    return np.stack(rows), dictionary
 
 
 def _prefixes(columns: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the first one, two and more columns of every row."""
+    """Hashes of the first one, two and more keys of every suffix."""
     hashes = [columns[0]]
     for column in columns[1:]:
         hashes.append(mix(hashes[-1] * _STEP + column))
     return hashes
 
 
-def _merged(dictionary: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes given by codes of ``dictionary`` and merge equal ones into leaves."""
-    wide = codes.astype(np.uint64)
-    upper, lower = wide[0] << np.uint64(32) | wide[1], wide[2] << np.uint64(32) | wide[3]
+def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in the order of their codes, equal ones merged into a leaf with their count."""
+    upper = codes[0].astype(np.uint64) << np.uint64(32) | codes[1]
+    lower = codes[2].astype(np.uint64) << np.uint64(32) | codes[3]
     order = np.lexsort((lower, upper))
     upper, lower = upper[order], lower[order]
     new = np.ones(len(order), bool)
     new[1:] = (upper[1:] != upper[:-1]) | (lower[1:] != lower[:-1])
     starts = np.flatnonzero(new)
-    return dictionary[codes[:, order[starts]]], np.add.reduceat(counts[order], starts) if len(starts) else counts
+    return codes[:, order[starts]], np.add.reduceat(counts[order], starts) if len(starts) else counts
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, the bytes of equal weight side by side, which compresses them best."""
+    return pa.compress(np.ascontiguousarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, -1).T).view(np.uint32).reshape(-1)
 
 
-def _nodes(docs: DataFrame, frequent, heavy, depth: int, shallow: int, groups: int, least: int) -> DataFrame:
+def _nodes(docs: DataFrame, shared, heavy, depth: int, shallow: int, groups: int, least: int) -> DataFrame:
     """``words, n``: phrases of ``shallow`` to ``depth`` words that occur ``least`` times or more.
 
-    ``frequent`` and ``heavy`` are broadcasts: the bitmap of words, and for one, two and more
-    words the sorted hashes of the prefixes that are too large for a group. Those are left out.
+    ``shared`` and ``heavy`` are broadcasts: the bitmap of words and their numbering, and for
+    one, two and more words the sorted hashes of the prefixes that are too large for a group.
+    Those are left out.
     """
     def is_heavy(prefixes: np.ndarray, size: int) -> np.ndarray:
         known = heavy.value[size - 1]
@@ -119,40 +160,51 @@ def _nodes(docs: DataFrame, frequent, heavy, depth: int, shallow: int, groups: i
         return known[np.minimum(np.searchsorted(known, prefixes), len(known) - 1)] == prefixes
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, numbers = shared.value
         for batch in small_batches(batches):
-            columns = _suffixes(batch, frequent.value)
-            columns[depth:] = 0
+            codes, dictionary = _suffixes(batch, frequent, numbers)
+            codes[depth:] = 0
+            keys = np.concatenate((numbers.keys, dictionary))
             if depth < DEPTH:  # Only prefixes that must be divided are counted.
-                columns = columns[:, is_heavy(_prefixes(columns[:depth - 1])[-1], depth - 1) & (columns[depth - 1] != 0)]
-            dictionary, codes = np.unique(columns, return_inverse=True)
-            leaves, counts = _merged(dictionary, codes.reshape(columns.shape), np.ones(columns.shape[1], np.int64))
-            prefixes = _prefixes(leaves)
-            place = prefixes[0]
+                codes = codes[:, (codes[depth - 1] != 0) & is_heavy(_prefixes(keys[codes[:depth - 1]])[-1], depth - 1)]
+            leaves, counts = _merged(codes, np.ones(codes.shape[1], np.int64))
+            place = keys[leaves[0]]
+            prefix = place
             for size in range(1, depth):
-                place = np.where((place == prefixes[size - 1]) & is_heavy(prefixes[size - 1], size), prefixes[size], place)
+                divided = (place == prefix) & is_heavy(prefix, size)
+                if not divided.any():
+                    break
+                prefix = mix(prefix * _STEP + keys[leaves[size]])
+                place = np.where(divided, prefix, place)
             group = (place % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             full, cuts = np.unique(group[order], return_index=True)
-            words, packed, sizes = [], [], []
+            rows = []
             for a, b in zip(cuts, [*cuts[1:], len(order)]):
-                dictionary, codes = np.unique(leaves[:, order[a:b]], return_inverse=True)
-                words.append(dictionary.tobytes())
-                packed.append(codes.astype(np.uint16 if len(dictionary) <= 1 << 16 else np.uint32).tobytes())
-                sizes.append(counts[order[a:b]].astype(np.uint32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), *(pa.array(x, pa.binary()) for x in (words, packed, sizes))],
-                                             ["group", "dictionary", "codes", "counts"])
+                own = leaves[:, order[a:b]]
+                others = own >= len(numbers.keys)
+                used, places = np.unique(own[others], return_inverse=True)
+                own[others] = len(numbers.keys) + places
+                rows.append((keys[used].tobytes(), _pack(own), _pack(counts[order[a:b]]), b - a))
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), *(pa.array(x, t) for x, t in zip(columns, [pa.binary()] * 3 + [pa.int64()]))],
+                                             ["group", "dictionary", "codes", "counts", "size"])
 
     def subtrees(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        numbers = shared.value[1]
         dictionaries = [np.frombuffer(x, np.uint64) for x in table["dictionary"].to_pylist()]
-        counts = [np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]
-        dictionary, shared = np.unique(np.concatenate(dictionaries), return_inverse=True)
-        codes, start = [], 0
-        for own, size, packed in zip(dictionaries, counts, table["codes"].to_pylist()):
-            kind = np.uint16 if len(packed) == 2 * DEPTH * len(size) else np.uint32
-            codes.append(shared[start:start + len(own)].astype(np.uint32)[np.frombuffer(packed, kind).reshape(DEPTH, -1)])
+        others, places = np.unique(np.concatenate(dictionaries), return_inverse=True)
+        places = np.concatenate((places, [0])).astype(np.uint32) + np.uint32(len(numbers.keys))
+        codes, counts, start = [], [], 0
+        for own, packed, sizes, size in zip(dictionaries, *(table[c].to_pylist() for c in ("codes", "counts", "size"))):
+            part = _unpack(packed, DEPTH * size).reshape(DEPTH, -1)
+            if len(own):
+                part = np.where(part < len(numbers.keys), part, places[np.maximum(part.astype(np.int64) - len(numbers.keys), 0) + start])
+            codes.append(part)
+            counts.append(_unpack(sizes, size))
             start += len(own)
-        leaves, sizes = _merged(dictionary, np.concatenate(codes, axis=1), np.concatenate(counts).astype(np.int64))
-        prefixes = _prefixes(leaves)
+        leaves, sizes = _merged(np.concatenate(codes, axis=1), np.concatenate(counts).astype(np.int64))
+        keys = np.concatenate((numbers.keys, others))
         new, nodes, totals = np.zeros(len(sizes), bool), [], []
         new[:1] = True
         for size in range(1, depth + 1):
@@ -161,13 +213,16 @@ def _nodes(docs: DataFrame, frequent, heavy, depth: int, shallow: int, groups: i
                 starts = np.flatnonzero(new)
                 total = np.add.reduceat(sizes, starts)
                 kept = (leaves[size - 1, starts] != 0) & (total >= least)
+                words = keys[leaves[:size, starts[kept]]]
+                total = total[kept]
                 if size < depth:
-                    kept &= ~is_heavy(prefixes[size - 1][starts], size)
-                nodes += leaves[:size, starts[kept]].T.view(np.int64).tolist()
-                totals += total[kept].tolist()
+                    whole = ~is_heavy(_prefixes(words)[-1], size)
+                    words, total = words[:, whole], total[whole]
+                nodes += words.T.view(np.int64).tolist()
+                totals += total.tolist()
         return pa.table({"words": pa.array(nodes, pa.list_(pa.int64())), "n": pa.array(totals, pa.int64())})
 
-    return (docs.select("lang", "text").mapInArrow(cells, "group long, dictionary binary, codes binary, counts binary")
+    return (docs.select("lang", "text").mapInArrow(cells, "group long, dictionary binary, codes binary, counts binary, size long")
             .groupBy("group").applyInArrow(subtrees, "words array<long>, n long"))
 
 
@@ -184,8 +239,9 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
         for batch in batches:
             yield pa.RecordBatch.from_arrays(deal(np.sort(batch["key"].to_numpy().view(np.uint64)), bits), ["bucket", "hashes"])
 
-    frequent = spark.sparkContext.broadcast(
-        bitmap(common.select("key").mapInArrow(pack, "bucket int, hashes binary"), bits, BITMAP_BITS))
+    frequent = bitmap(common.select("key").mapInArrow(pack, "bucket int, hashes binary"), bits, BITMAP_BITS)
+    numbered = common.orderBy(F.desc("n"), "key").limit(NUMBERED_WORDS).select("key").toPandas()["key"].to_numpy(np.int64)
+    shared = spark.sparkContext.broadcast((frequent, Numbering(numbered.view(np.uint64))))
     total = common.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # At most 2 ** 20 prefixes of each length are too large for a group, however large the corpus is.
     limit = max(group_suffixes, total >> 20)
@@ -195,12 +251,12 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
     for depth in range(2, DEPTH):
         if not len(heavy[depth - 2]):
             break
-        nodes = _nodes(docs, frequent, spark.sparkContext.broadcast(heavy), depth, depth, groups, limit + 1).toPandas()
+        nodes = _nodes(docs, shared, spark.sparkContext.broadcast(heavy), depth, depth, groups, limit + 1).toPandas()
         if len(nodes):
             heavy = [*heavy]
             heavy[depth - 1] = np.sort(_prefixes(np.array([list(w) for w in nodes["words"]], np.int64).view(np.uint64).T)[-1])
             divided += [([int(k) for k in w], int(n)) for w, n in zip(nodes["words"], nodes["n"])]
-    found = _nodes(docs, frequent, spark.sparkContext.broadcast(heavy), DEPTH, 2, groups, min_count)
+    found = _nodes(docs, shared, spark.sparkContext.broadcast(heavy), DEPTH, 2, groups, min_count)
     return found.union(spark.createDataFrame(divided, "words array<long>, n long").filter(F.col("n") >= min_count))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force
+from eventlake.llm import collocations as module
 from eventlake.llm.collocations import collocations
 from eventlake.llm.slot_sharding import assign_shards, read_map, write_shards
 from eventlake.llm.turn_repair import repair_report
@@ -65,8 +66,9 @@ def test_an_empty_table_has_no_shards_phrases_or_conversations(spark, out_dir):
 
 
 #: Group sizes that leave all prefixes whole, divide some once, and divide some twice.
-@pytest.mark.parametrize("group_suffixes", [1 << 20, 300, 30])
-def test_collocations_equal_a_count_of_every_phrase(spark, group_suffixes):
+@pytest.mark.parametrize("group_suffixes, numbered_words", [(1 << 20, 1 << 20), (300, 0), (30, 5)])
+def test_collocations_equal_a_count_of_every_phrase(spark, monkeypatch, group_suffixes, numbered_words):
+    monkeypatch.setattr(module, "NUMBERED_WORDS", numbered_words)
     words = ["the", "The", "of", "new", "york", "city", "hall", "naïve", "ß", "x-1"]
     texts = []
     for i in range(250):
