@@ -73,3 +73,24 @@ def with_sequence(df: DataFrame, keys: list[str], order: list[Column | str],
                          reduce(lambda a, b: a & b, cond), "left")
     return (joined.withColumn(name, (F.col("_before") + F.col("_local") - F.col("_start")).cast("bigint"))
             .drop("_pid", "_b_pid", "_local", "_start", "_before", *[f"_b_{k}" for k in keys]))
+
+
+#: Rows whose running total one task works out.
+BLOCK_ROWS = 1 << 20
+
+
+def with_running_total(df: DataFrame, keys: list[str], order: list[Column | str], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the earlier rows of the same ``keys``.
+
+    ``order`` must be total, as for ``with_sequence``. A hot key is cut into blocks; only the
+    table of block totals is summed per key. ``value`` must not be null.
+    """
+    numbered = with_sequence(df, keys, order, name="_at").withColumn("_block", F.floor(F.col("_at") / BLOCK_ROWS))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy(*keys, "_block").agg(F.sum(value).alias("_sum")).select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_block").alias("_b"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    cond = reduce(lambda a, b: a & b, [F.col("_block") == F.col("_b"), *[F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]])
+    return (numbered.withColumn("_in_block", F.coalesce(F.sum(value).over(within), F.lit(0))).join(blocks, cond, "left")
+            .withColumn(name, F.col("_before") + F.col("_in_block"))
+            .drop("_at", "_block", "_b", "_before", "_in_block", *[f"_b_{k}" for k in keys]))

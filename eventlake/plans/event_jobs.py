@@ -291,7 +291,7 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events_of(spark, data_dir).select("line_id", message_key(F.col("doc")).alias("msg_key"))
+    return events_of(spark, data_dir).select("line_id", message_key(F.col("doc"), F.col("raw")).alias("msg_key"))
 
 
 def message_attributes_of_events(spark: SparkSession, data_dir: str) -> DataFrame:

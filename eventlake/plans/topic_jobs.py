@@ -201,7 +201,7 @@ def publish_events(lines: DataFrame, topic_path: str, rejected_path: str, topic:
     parsed = parse_lines(lines)
     valid = parsed.where(F.col("status") == VALID)
     keyed = valid.select(
-        "line_id", message_key(F.col("doc")).alias("msg_key"), F.col("raw").alias("msg_value"))
+        "line_id", message_key(F.col("doc"), F.col("raw")).alias("msg_key"), F.col("raw").alias("msg_value"))
     partition = T.assign_partition(F.col("msg_key"), F.col("line_id"), num_partitions)
     if held is not None:
         known = held.where("msg_key IS NOT NULL").groupBy("msg_key").agg(F.min("msg_partition").alias("known"))

@@ -95,7 +95,7 @@ def erase_users(lines: DataFrame, users: DataFrame, root: str) -> DataFrame:
     doc, kind = F.col("doc"), json_type(F.col("doc"), "user_id")
     owner = (F.when(F.col("status") != VALID, None)
              .when(kind.isNull() | (kind == "VOID"), F.concat(F.lit("email "), F.lower(trim_ws(string_field(doc, "email")))))
-             .otherwise(F.concat(F.lit("id "), message_key(doc))))
+             .otherwise(F.concat(F.lit("id "), message_key(doc, F.col("raw")))))
     (classify_lines(lines.select(*LINE_COLUMNS)).select(*LINE_COLUMNS, owner.alias("owner"))
      .join(owners, "owner", "left").drop("owner")
      .withColumn("kind", F.when(F.col("erased_user").isNull(), "kept").otherwise("erased"))

@@ -56,7 +56,7 @@ def raw_ingest(lines: DataFrame, table_root: str, checkpoint: str) -> StreamingQ
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_events(batch, f"{table_root.rstrip('/')}/batch_id={batch_id}")
+        ingest_events(batch, f"{table_root.rstrip('/')}/batch_id={batch_id}", load="batch")
 
     return (lines.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)

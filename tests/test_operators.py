@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 import brute
 from helpers import write_table
+from eventlake.functions.json_lines import classify_lines
+from eventlake.functions.messages import message_key
 from eventlake.operators import lake_objects as L
 from eventlake.operators import queue as Q
 from eventlake.operators import topic as T
@@ -152,3 +154,12 @@ def test_lake_zones_from_both_layouts(spark):
 def test_draining_a_missing_queue_fails(spark, tmp_path):
     with pytest.raises(queue_jobs.QueueNotFoundError, match="inbox"):
         queue_jobs.queue_drain(spark, str(tmp_path / "no-such-dir"))
+
+
+def test_message_keys_are_integers_or_strings(spark):
+    values = {"7": "7", "0": "0", "-3": "-3", "7.0": None, "100.0": None, "7.5": None, "1e2": None, "true": None, "null": None, '""': None,
+              '"7.0"': "7.0", "18446744073709551616": "18446744073709551616", "-18446744073709551616 ": "-18446744073709551616",
+              "18446744073709551616.0": None, "[7]": None}
+    lines = spark.createDataFrame([(v, f'{{"a":1,"user_id": {v}}}') for v in values] + [("none", "{}")], "value string, line string")
+    got = classify_lines(lines).select("value", message_key(F.col("doc"), F.col("raw")))
+    assert dict(map(tuple, got.collect())) == values | {"none": None}

@@ -11,7 +11,8 @@ T0 = dt.datetime(2026, 3, 1)
 LINES = ['{"event":"login","user_id":7}', '{"event":"login","user_id":"7"}', '{"event":"login","user_id":8}',
          '{"event":"mail","email":" Seven@x.test "}', '{"event":"mail","user_id":8,"email":"seven@x.test"}',
          '{"event":"mail","user_id":null,"email":"seven@x.test"}', '{"user_id":7', "", '{"event":"mail","email":" "}',
-         '{"event":"login","user_id":70}', '{"event":"login","user_id":7.5}']
+         '{"event":"login","user_id":70}', '{"event":"login","user_id":7.5}', '{"event":"login","user_id":7.0}',
+         '{"event":"login","user_id" : 7.00 , "x":{"user_id":7}}']
 
 
 def test_lines_of_deleted_users_go(spark, tmp_path):
@@ -44,7 +45,7 @@ def test_appended_messages_continue_and_keep_their_partition(spark, tmp_path):
     write_table(spark, folder, "topic_messages", [("t", p, o, k, "{}", T0) for p, o, k in ((3, 9, "7"), (5, 2, "7"), (0, 4, "x"), (0, 1, None))],
                 "topic string, msg_partition int, msg_offset bigint, msg_key string, msg_value string, published_at timestamp")
     got = sorted(topic_jobs.topic_append(spark, folder).collect(), key=lambda r: r.line_id)
-    assert [json.loads(r.msg_value) for r in got] == [json.loads(t) for i, t in enumerate(LINES * 2) if i % 11 not in (6, 7)]
+    assert [json.loads(r.msg_value) for r in got] == [json.loads(t) for i, t in enumerate(LINES * 2) if i % len(LINES) not in (6, 7)]
     assert {r.msg_partition for r in got if r.msg_key == "7"} == {3}
     ends = {3: 10, 5: 3, 0: 5}
     for r in got:
