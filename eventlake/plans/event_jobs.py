@@ -149,6 +149,12 @@ def read_processed_events(spark: SparkSession, table_root: str) -> DataFrame:
             .where(F.col("kind") == "events").select(*PROCESSED_EVENT_COLUMNS))
 
 
+def read_load(spark: SparkSession, table_root: str, load: str) -> DataFrame:
+    """The processed events of one named load of ``ingest_events``; only its folders are read."""
+    return (spark.read.schema(INGEST_SCHEMA).parquet(table_root)
+            .where((F.col("kind") == "events") & (F.col("landing") == load)).select(*PROCESSED_EVENT_COLUMNS))
+
+
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     return (spark.read.schema(INGEST_SCHEMA).parquet(table_root)
             .where(F.col("kind") == "quarantine")

@@ -7,6 +7,7 @@ column-pruned, instead of parsing the raw text again.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -17,8 +18,10 @@ from pyspark.sql.utils import AnalysisException
 from eventlake.operators import activity
 from eventlake.operators import lake_objects as L
 from eventlake.operators.events import filter_events
-from eventlake.plans.event_jobs import ingest_events, read_sales_csv, sales_from_events
+from eventlake.plans import curated
+from eventlake.plans.event_jobs import ingest_events, read_load, read_sales_csv, sales_from_events
 from eventlake.session import new_run_dir, table_path
+from eventlake.sources.commits import CommitLog
 from eventlake.sources.files import (export_csv, read_event_lines, read_json_array, read_table,
                                      write_json_array)
 from eventlake.sources.lake import LakeZones, publish
@@ -75,6 +78,40 @@ def lake_zone_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_zones(spark, table_path(data_dir, "event_lines"), zones, load="all")
 
 
+RUN_SCHEMA = "landed_date date, n_lines bigint, n_events bigint, n_event_dates bigint, n_countries_changed bigint"
+
+
+def run_landing_day(lines: DataFrame, day: str, zones: LakeZones, buckets: int = curated.BUCKETS) -> None:
+    """Bring the processed events and the curated sales up to date with the ``lines`` landed on ``day``.
+
+    No lines of other days are read. A day that is run again, also after it broke off,
+    replaces what it had written. Finished runs are recorded, see ``landing_day_runs``.
+    """
+    spark = lines.sparkSession
+    root, sales = zones.path("processed", "events"), zones.path("curated", "sales")
+    ingest_events(lines, root, load=day)
+    events = read_load(spark, root, day)
+    n_events, n_dates = events.agg(F.count("*"), F.count_distinct(F.coalesce("event_date", F.lit("0001-01-01").cast("date")))).first()
+    before = curated.read_sales_by_country(spark, sales)
+    curated.apply_landing_day(events, day, sales, buckets)
+    after = curated.read_sales_by_country(spark, sales).withColumnRenamed("total_amount", "now")
+    changed = before.join(after, "country", "full").where(~F.col("total_amount").eqNullSafe(F.col("now"))).count()
+    run = {"landed_date": day, "n_lines": lines.count(), "n_events": n_events, "n_event_dates": n_dates, "n_countries_changed": changed}
+    CommitLog(spark, zones.path("curated", "runs")).append(lambda last: run)
+
+
+def landing_day_runs(spark: SparkSession, zones: LakeZones) -> DataFrame:
+    """One row for each day: its lines and events, their event dates, and the countries whose sales changed.
+
+    A day that ran again has the figures of its first finished run.
+    """
+    first = {}
+    for run in CommitLog(spark, zones.path("curated", "runs")).entries():
+        first.setdefault(run["landed_date"], run)
+    rows = [(dt.date.fromisoformat(day), *list(run.values())[1:]) for day, run in first.items()]
+    return spark.createDataFrame(rows, RUN_SCHEMA)
+
+
 def _row_count(spark: SparkSession, spec: DatasetSpec) -> DataFrame | None:
     try:
         if spec.fmt == "json_array":
