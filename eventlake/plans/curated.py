@@ -88,10 +88,12 @@ def _sales(spark: SparkSession, root: str, run: str | None) -> DataFrame:
     return spark.read.schema(SALES_SCHEMA).parquet(f"{root}/sales/{run}") if run else spark.createDataFrame([], SALES_SCHEMA)
 
 
-def apply_landing_day(day_events: DataFrame, day: str, root: str, buckets: int = BUCKETS) -> None:
+def apply_landing_day(day_events: DataFrame, day: str, root: str, buckets: int = BUCKETS, reruns: bool = True) -> None:
     """Bring the sales below ``root`` up to date with the events that landed on ``day``.
 
-    Running a day again replaces its part. ``buckets`` must stay what it was for the first run.
+    Running a day again replaces its part. Without ``reruns`` only the last day can run again,
+    and the summaries of earlier ones are merged, as suits a stream of many small batches.
+    ``buckets`` must stay what it was for the first run.
     """
     spark, root, run = day_events.sparkSession, root.rstrip("/"), uuid.uuid4().hex
     log = CommitLog(spark, f"{root}/log")
@@ -110,8 +112,14 @@ def apply_landing_day(day_events: DataFrame, day: str, root: str, buckets: int =
     days = {**others, day: run}
     if len(set(days.values())) > MOST_FOLDERS:
         whole = uuid.uuid4().hex
-        _store(_summaries(spark, root, days), root, whole)
-        days = dict.fromkeys(days, whole)
+        if reruns:
+            _store(_summaries(spark, root, days), root, whole)
+            days = dict.fromkeys(days, whole)
+        else:
+            merged = _summaries(spark, root, others).groupBy("user_id", "event_date", "bucket").agg(
+                F.min("first").alias("first"), F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n").alias("n"))
+            _store(merged.withColumn("landed", F.lit("earlier")), root, whole)
+            days = {"earlier": whole, day: run}
 
     def entry(newest: dict | None) -> dict:
         if (newest or last) != last:

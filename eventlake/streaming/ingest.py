@@ -12,24 +12,20 @@ its own ``batch_id=<n>`` folder with overwrite, so a replayed batch replaces its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import contextmanager
-from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from eventlake.functions.json_lines import VALID
-from eventlake.operators.events import EVENT_COLUMNS, parse_lines
+from eventlake.operators.events import EVENT_COLUMNS, parse_lines, valid_events
+from eventlake.plans import curated
 from eventlake.plans.event_jobs import INGEST_SCHEMA, ingest_events
 
 LINE_SCHEMA = "line_id bigint, source_file string, line_no bigint, line string, landed_at timestamp"
 PROCESSED_COLUMNS = ["line_id", *EVENT_COLUMNS, "event_date", "source_file", "raw"]
-SALES_SCHEMA = "country string, total decimal(38,2), n bigint"
 STREAMED_SCHEMA = INGEST_SCHEMA + ", batch_id bigint"
 
 
@@ -169,86 +165,16 @@ def read_event_activity(spark: SparkSession, table_root: str) -> DataFrame:
             .select("event", "n_events", F.coalesce("n_users", F.lit(0)).alias("n_users")))
 
 
-class BuyerState(StatefulProcessor):
-    """Keeps each user's earliest signup and purchase total; emits what a batch changes per country."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.buyer = handle.getValueState("buyer", "signed boolean, at long, country string, total decimal(38,2), n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        signed, at, country, total, n = self.buyer.get() if self.buyer.exists() else (False, None, None, Decimal(0), 0)
-        before = (country, total, n)
-        for row in rows:
-            total, n = total + row.total, n + row.n
-            # Signups without a time come last, and those without a country after others.
-            if row.signed and (not signed or _signup_order(row.at, row.country) < _signup_order(at, country)):
-                signed, at, country = True, row.at, row.country
-        self.buyer.update((signed, at, country, total, n))
-        for country, total, n in ((before[0], -before[1], -before[2]), (country, total, n)):
-            if country and n:
-                yield Row(country=country, total=total, n=n)
-
-    def close(self) -> None:
-        pass
-
-
-def _signup_order(at: int | None, country: str | None) -> tuple:
-    return (at is None, at or 0, country is None, (country or "").encode())
-
-
-def purchase_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the purchases of each user in a batch, so that a busy user has few rows to shuffle."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        signups = table.filter(table["signed"])
-        sums = table.filter(pc.invert(table["signed"])).group_by("user_id").aggregate([("total", "sum"), ("n", "sum")])
-        none = pa.nulls(len(sums))
-        sums = pa.table([sums["user_id"], pa.array([False] * len(sums), pa.bool_()), none.cast(pa.int64()), none.cast(pa.string()),
-                         sums["total_sum"].cast(pa.decimal128(38, 2)), sums["n_sum"]], schema=table.schema)
-        yield from pa.concat_tables([signups, sums]).to_batches()
-
-
-def sales_by_country(lines: DataFrame, table_root: str, checkpoint: str,
-                     num_state_partitions: int | None = None) -> StreamingQuery:
+def sales_by_country(lines: DataFrame, table_root: str, checkpoint: str, buckets: int = curated.BUCKETS) -> StreamingQuery:
     """Sales by country over arriving lines, where a signup may arrive after purchases.
 
-    State is one row per user: the earliest signup seen so far and the purchase total. A
-    batch looks only at its own users and emits how their countries' totals change: a late
-    purchase adds to one, an earlier signup moves all purchases from one to another. The
-    changes are added to the last version of the table, which has a row per country; each
-    batch publishes its own version, so a replayed batch replaces itself.
+    Each batch adds to the curated sales as a landing day does: it looks at its own lines and
+    the summaries of their users, so a late purchase adds to its buyer's country and an earlier
+    signup moves all of the buyer's purchases. A replayed batch replaces itself. Read the
+    result with ``curated.read_sales_by_country``.
     """
-    spark, root = lines.sparkSession, table_root.rstrip("/")
-    is_signup = F.col("event") == "signup"
-    is_purchase = (F.col("event") == "purchase") & F.col("amount").isNotNull()
-    events = (parse_lines(lines).where((F.col("status") == VALID) & F.col("user_id").isNotNull() & (is_signup | is_purchase))
-              .select("user_id", is_signup.alias("signed"), F.unix_micros("ts").alias("at"), "country",
-                      F.when(is_signup, 0).otherwise(F.col("amount")).cast("decimal(38,2)").alias("total"),
-                      F.when(is_signup, 0).otherwise(1).cast("long").alias("n")))
-    changes = (events.mapInArrow(purchase_sums, events.schema).groupBy("user_id")
-               .transformWithState(BuyerState(), "country string, total decimal(38,2), n long", "Update", "None"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        before = batch.sparkSession.read.schema(SALES_SCHEMA).parquet(f"{root}/batch_id={batch_id - 1}") if batch_id else None
-        rows = batch if before is None else before.unionByName(batch)
-        (rows.groupBy("country").agg(F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n").alias("n"))
-         .where("n > 0").coalesce(1).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}"))
-
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        with state_partitions(spark, num_state_partitions):
-            return (changes.writeStream.outputMode("update").foreachBatch(publish)
-                    .option("checkpointLocation", checkpoint)
-                    .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(provider, before)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        curated.apply_landing_day(valid_events(batch), str(batch_id), table_root, buckets, reruns=False)
 
-
-def read_sales_by_country(spark: SparkSession, table_root: str) -> DataFrame:
-    """``country, total_amount`` as of the last batch of ``sales_by_country``."""
-    newest = latest_version(spark, table_root.rstrip("/"))
-    if newest is None:
-        return spark.createDataFrame([], "country string, total_amount double")
-    return newest.select("country", F.col("total").cast("double").alias("total_amount"))
+    return (lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -88,6 +88,16 @@ def test_days_in_any_order_with_changed_reruns_equal_one_pass(spark, out_dir, mo
     assert by_country == dict(map(tuple, attribution.sales_by_country_from_events(events).collect()))
 
 
+def test_many_small_batches_equal_one_pass(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(curated, "MOST_FOLDERS", 2)
+    events = spark.createDataFrame(random_events(200), SCHEMA).cache()
+    for batch in (0, 1, 1, 2, 3, 4, 4):
+        curated.apply_landing_day(events.where(F.col("line_id") % 5 == batch), str(batch), out_dir, buckets=2, reruns=False)
+    assert len(CommitLog(spark, f"{out_dir}/log").last()["days"]) <= 3
+    by_country = dict(map(tuple, curated.read_sales_by_country(spark, out_dir).collect()))
+    assert by_country == dict(map(tuple, attribution.sales_by_country_from_events(events).collect()))
+
+
 def test_a_day_reads_only_its_lines_and_the_users_they_touch(spark, out_dir):
     events = spark.createDataFrame([(i, "purchase", i, None, Decimal(1), ts(D1, 1), D1, D1) for i in range(40)], SCHEMA)
     curated.apply_landing_day(events, "2026-03-01", out_dir, buckets=8)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import LINE_SCHEMA
 from eventlake.operators.events import processed_events
 from eventlake.operators import queue as Q
+from eventlake.plans import curated
 from eventlake.plans.event_jobs import sales_from_events
 from eventlake.operators.events import valid_events
 from eventlake.streaming import ingest
@@ -75,7 +76,7 @@ def test_ingest_and_sales_streams_survive_restart(spark, tmp_path):
     assert streamed.count() == streamed.select("line_id").distinct().count()
     expected = sorted(r["line_id"] for r in processed_events(batch_lines).collect())
     assert sorted(r["line_id"] for r in streamed.collect()) == expected
-    sales = {r["country"]: r["total_amount"] for r in ingest.read_sales_by_country(spark, str(tmp_path / "sales")).collect()}
+    sales = {r["country"]: r["total_amount"] for r in curated.read_sales_by_country(spark, str(tmp_path / "sales")).collect()}
     assert sales == {r["country"]: r["total_amount"]
                      for r in sales_from_events(valid_events(batch_lines)).collect()}
     assert sales == {"AR": 12.25, "UY": 5.5}
