@@ -154,3 +154,36 @@ def schema_violations(events: DataFrame) -> DataFrame:
     exploded = events.select(F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
     return (exploded.groupBy(F.col("p.field").alias("field"), F.col("p.problem").alias("problem"))
             .agg(F.count(F.lit(1)).alias("n_lines")))
+
+
+# ---------------------------------------------------------------- mergeable distinct counts
+
+SKETCH_SCHEMA = "event string, event_date date, users binary, load string"
+#: Two to this power registers make an estimate's standard error 1.1 %.
+SKETCH_BITS = 13
+
+
+def store_user_sketches(events: DataFrame, root: str, load: str) -> None:
+    """Store one sketch of the users per event type and day of ``events``.
+
+    Sketches of several loads are merged when they are read, so late events add to their own
+    day and no stored sketch is written again. Storing a load again replaces it.
+    """
+    (events.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
+     .groupBy("event", "event_date").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/load={load}"))
+
+
+def active_users(spark: SparkSession, root: str, periods: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """``event_date, event`` and ``users_<n>d``: about how many users were active in the last n days.
+
+    Everything comes from the stored sketches. There is a row for each event type and day with
+    activity in the longest period that ends there, up to the last day with any.
+    """
+    daily = spark.read.schema(SKETCH_SCHEMA).parquet(root)
+    last = daily.agg(F.max("event_date").alias("last"))
+    ahead = daily.withColumn("days", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
+    counts = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("days") < n, F.col("users")))), F.lit(0)).cast("double").alias(f"users_{n}d")
+              for n in periods]
+    return (ahead.select("event", "users", "days", F.date_add("event_date", F.col("days")).alias("event_date"))
+            .join(last, F.col("event_date") <= F.col("last")).groupBy("event_date", "event").agg(*counts))

@@ -291,6 +291,24 @@ def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.attribute_purchases(filter_events(events, "purchase"), countries)
 
 
+def store_by_user(events: DataFrame, database: str, root: str, buckets: int) -> None:
+    """Store signups and purchases as tables of ``database`` that are bucketed by user."""
+    for event in ("signup", "purchase"):
+        own = filter_events(events, event).where(F.col("user_id").isNotNull())
+        catalog.store_bucketed(own.select("line_id", *EVENT_COLUMNS), f"{database}.{event}s", f"{root}/{event}s", "user_id", buckets)
+
+
+def attribute_bucketed_purchases(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """``attribute_purchases`` over tables that are stored by user, so nothing is shuffled to join them.
+
+    Worth it where several jobs join by user. A user with a large part of all purchases makes
+    one bucket large; ``attribute_purchases`` splits such a user.
+    """
+    database, root = f"by_user_{uuid.uuid4().hex[:8]}", new_run_dir(spark, "attribute_bucketed_purchases")
+    store_by_user(events_of(spark, data_dir), database, root, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return attribution.attribute_purchases(spark.table(f"{database}.purchases"), attribution.user_countries(spark.table(f"{database}.signups")))
+
+
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message bodies: each valid line's trimmed text, which keeps every key as written."""
     return events_of(spark, data_dir).select("line_id", F.col("raw").alias("value"))

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from eventlake.functions.json_lines import VALID, classify_lines, json_type, string_field, trim_ws
 from eventlake.functions.messages import message_key
+from eventlake.operators import activity
 from eventlake.operators.events import filter_events
 from eventlake.plans.event_jobs import EVENTS_WITH_DATE_SQL, VALID_EVENTS_SQL, events_of, ingest_events, lines_of
 from eventlake.session import new_run_dir, table_path
@@ -114,6 +115,13 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(events_of(spark, data_dir))
 
 
+def active_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many users were active in the last 1, 7 and 28 days, from stored daily sketches."""
+    root = f"{new_run_dir(spark, 'active_users_by_period')}/user_sketches"
+    activity.store_user_sketches(events_of(spark, data_dir), root, "all")
+    return activity.active_users(spark, root)
+
+
 def signup_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention_by_week(events_of(spark, data_dir))
 

@@ -117,3 +117,17 @@ def register_files(spark: SparkSession, name: str, path: str, fmt: str,
     spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
     spark.sql(f"CREATE TABLE {quote_ident(name)}{cols} USING {fmt}"
               f"{' OPTIONS (' + opt_sql + ')' if opt_sql else ''} LOCATION {sql_string(path)}")
+
+
+def store_bucketed(df: DataFrame, name: str, location: str, column: str, buckets: int) -> DataFrame:
+    """Store ``df`` as table ``name``, dealt into ``buckets`` by ``column`` and sorted on it.
+
+    Joins and aggregates of such tables on that column need no shuffle if they have equally
+    many buckets. Returns the table.
+    """
+    if "." in name:
+        ensure_database(df.sparkSession, name.split(".")[0])
+    # One task for each bucket, so that a bucket is one file.
+    (df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+     .option("path", location).mode("overwrite").format("parquet").saveAsTable(name))
+    return df.sparkSession.table(name)

@@ -47,15 +47,17 @@ def _outcomes(spark: SparkSession, out_root: str) -> DataFrame | None:
 
 
 def _retries_before(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
-    """Retry rows written by the latest batch before ``batch_id``."""
-    outcomes = _outcomes(spark, out_root)
-    if outcomes is None:
-        return spark.createDataFrame([], EMPTY_PENDING)
-    latest = outcomes.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
-    if latest is None:
+    """Retry rows that the batch before ``batch_id`` wrote; no other outcomes are listed.
+
+    Every batch takes up all retries there are, so earlier ones have none left.
+    """
+    try:
+        retries = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out_root.rstrip('/')}/batch_id={batch_id - 1}/kind=retry")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], EMPTY_PENDING)
-    return (outcomes.where((F.col("batch_id") == latest) & (F.col("kind") == "retry"))
-            .select(*PENDING_COLUMNS))
+    return retries.select(*PENDING_COLUMNS)
 
 
 def process_pending(pending: DataFrame, log: DataFrame, out_root: str, batch_id: int,

@@ -60,3 +60,14 @@ def test_sales_parse_once_and_join_nothing(spark, small_dir, job):
     tree = plan.split("\n\n")[0]
     assert tree.count("Generate") == 1
     assert "Join" not in tree
+
+
+def test_tables_bucketed_by_user_join_without_a_shuffle(spark, small_dir):
+    stored = event_jobs.attribute_bucketed_purchases(spark, small_dir, buckets=3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(stored)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, event_jobs.attribute_purchases(spark, small_dir).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
