@@ -66,7 +66,22 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         yield np.concatenate(numbers), np.concatenate(values), np.array(cuts)
 
 
-def fit_grades(rated: DataFrame, grades: int, max_rows: int = 12_000, least_docs: int = 4,
+#: Ratings that a model is fitted to at most; more add little.
+MAX_ROWS = 12_000
+
+
+def drawn_ratings(rated: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """The rows of ``rated (doc_id, grade)`` with the smallest hashes, a few more than ``max_rows``.
+
+    Adds the hash as ``draw``. Rows with a null id or grade are left out. Draw before texts are
+    joined, so that only those of the drawn rows are fetched.
+    """
+    chosen = rated.filter("doc_id IS NOT NULL AND grade IS NOT NULL").withColumn("draw", F.xxhash64("doc_id", "grade"))
+    share = 1.1 * max_rows / max(1, chosen.count())
+    return chosen.filter(F.col("draw") < int((2 * share - 1) * (1 << 63))) if share < 1 else chosen
+
+
+def fit_grades(rated: DataFrame, grades: int, max_rows: int = MAX_ROWS, least_docs: int = 4,
                rounds: int = 120) -> GradeModel:
     """Fit the model to ``rated (doc_id, text, grade)`` with grades ``0 .. grades - 1``.
 
@@ -75,13 +90,7 @@ def fit_grades(rated: DataFrame, grades: int, max_rows: int = 12_000, least_docs
     are left out, a null text counts as empty. Words of fewer than ``least_docs`` rated texts
     get no weight. Without rows all weights are zero.
     """
-    spark = rated.sparkSession
-    chosen = (rated.filter("doc_id IS NOT NULL AND grade IS NOT NULL")
-              .select("text", F.col("grade").cast("int").alias("grade"), F.xxhash64("doc_id", "grade").alias("draw")))
-    total = chosen.count()
-    share = 1.1 * max_rows / max(1, total)
-    if share < 1:  # a little more than the bound is drawn by hash, then cut exactly
-        chosen = chosen.filter(F.col("draw") < int((2 * share - 1) * (1 << 63)))
+    chosen = drawn_ratings(rated.select("doc_id", "text", F.col("grade").cast("int").alias("grade")), max_rows).select("text", "grade", "draw")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.collocations import collocations
+from eventlake.llm.components import saved
 from eventlake.llm.cover_search import top_products
 from eventlake.llm.frequency_filter import fit_pairs, score_texts
-from eventlake.llm.graded_quality import fit_grades, grade_texts
+from eventlake.llm.graded_quality import drawn_ratings, fit_grades, grade_texts
 from eventlake.llm.host_reputation import judge_urls
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.parity_join import similar_documents
@@ -37,9 +38,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, grade`` of the documents that someone has rated."""
+    """``doc_id, text, grade`` of the rated documents that a model is fitted to.
+
+    They are drawn by id before any text is read. Their number has a fixed bound, so they are
+    broadcast to the texts and no text is shuffled.
+    """
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    rated = labels.select("doc_id", grade.alias("grade")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = saved(drawn_ratings(rated)).select("doc_id", "grade")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
