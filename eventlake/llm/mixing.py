@@ -15,8 +15,9 @@ from pyspark.sql.window import Window
 
 from eventlake.llm.components import saved
 
-BUCKET_BITS = 10
-LEVELS = 4
+#: Buckets of one histogram, as a power of two, and how often a boundary bucket is divided.
+BUCKET_BITS = 17
+LEVELS = 2
 
 
 def word_count(text: Column) -> Column:
@@ -67,7 +68,6 @@ def mix_sources(docs: DataFrame, weights: list[int], budget: float = 1.0, max_re
         "left", F.col("target") - F.col("whole") * F.col("source_size")).withColumn("below", F.lit(0).cast("long"))
     for level in range(1, LEVELS + 1):
         open_part = saved(_refined(sizes, open_part, level))
-    # A budget that ends inside a bucket of the last level leaves that bucket out.
     last = 63 - LEVELS * BUCKET_BITS
     repeats = F.col("whole") + F.when(F.shiftrightunsigned("draw", last) < F.col("below"), 1).otherwise(0)
     cuts = open_part.withColumnRenamed("source", "_source")
@@ -80,7 +80,8 @@ def _refined(sizes: DataFrame, cuts: DataFrame, level: int) -> DataFrame:
     """Divide each source's boundary bucket and find where in it the budget runs out.
 
     ``below`` is the first bucket that isn't taken, counted in buckets of this level, and
-    ``left`` is what the taken ones leave of the budget.
+    ``left`` is what the taken ones leave of the budget. On the last level the boundary bucket,
+    by then mostly one document, is taken if that comes nearer to the budget.
     """
     shift = 63 - level * BUCKET_BITS
     named = cuts.select(F.col("source").alias("_source"), "below")
@@ -91,8 +92,9 @@ def _refined(sizes: DataFrame, cuts: DataFrame, level: int) -> DataFrame:
     taken = (buckets.withColumn("upto", F.sum("words").over(running))
              .join(cuts.select(F.col("source").alias("_source"), "left"), F.col("source").eqNullSafe(F.col("_source")))
              .groupBy("_source").agg(F.coalesce(F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))), F.lit(0)).alias("words"),
-                                     F.min(F.when(F.col("upto") > F.col("left"), F.col("bucket"))).alias("boundary")))
+                                     F.min(F.when(F.col("upto") > F.col("left"), F.struct("bucket", F.col("words").alias("size")))).alias("boundary")))
+    nearer = F.lit(level == LEVELS) & (F.col("boundary.size") < 2 * (F.col("left") - F.coalesce("words", F.lit(0))))
     return (cuts.join(taken, F.col("source").eqNullSafe(F.col("_source")), "left")
             .select("source", "source_size", "target", "whole",
                     (F.col("left") - F.coalesce("words", F.lit(0))).alias("left"),
-                    F.coalesce("boundary", F.shiftleft(F.col("below") + 1, BUCKET_BITS)).alias("below")))
+                    F.coalesce(F.col("boundary.bucket") + nearer.cast("long"), F.shiftleft(F.col("below") + 1, BUCKET_BITS)).alias("below")))

@@ -141,6 +141,23 @@ def test_mix_meets_the_targets(spark):
     assert {(r.doc_id, r.taken) for r in got} == {(r.doc_id, r.taken) for r in mix_sources(frame.repartition(5), [3, 1, 2], budget=1.5).collect()}
 
 
+def test_mix_comes_near_its_targets_beside_a_large_document(spark):
+    # A thousand texts of one word and one of a thousand words; the source gives one and a half times its words.
+    for first in range(0, 50000, 5000):
+        rows = [(first + i, "w " * (1000 if i == 500 else 1), "a") for i in range(1001)]
+        got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1], budget=1.5).collect()
+        assert abs(sum(r.taken for r in got) - 3000) <= 500
+        assert all(r.taken in (r.size, 2 * r.size) for r in got)
+
+
+def test_ratings_are_drawn_before_texts_are_read(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(0, 600, 3)] + [(1, None, None)], "doc_id long, quality int, toxic int")
+    rated = jobs.rated_documents(docs, labels)
+    assert {(r.doc_id, r.text, r.grade) for r in rated.collect()} == {(i, f"text {i}", 1 + i % 2) for i in range(0, 300, 3)}
+    assert "SortMergeJoin" not in rated._jdf.queryExecution().toString()
+
+
 def test_grades_of_held_out_texts(spark):
     # Made-up ratings: rude words make grade 0, shouting grade 1, all else grade 2.
     rng = random.Random(3)
