@@ -3,8 +3,8 @@
 Two documents that share a string of ``min_bytes`` also share its anchor: the least hash of
 the short strings in it. A document is cut into runs of strings with the same anchor, and
 runs whose anchor occurs in several different texts are brought together. There a suffix
-array is built over the distinct runs, and its Burrows-Wheeler transform is searched
-backward, breadth first: intervals of suffixes with a common prefix grow by one byte a
+array is built over the distinct runs of each anchor that several documents have, some
+anchors at a time, and its Burrows-Wheeler transform is searched backward, breadth first: intervals of suffixes with a common prefix grow by one byte a
 round, which yields the common prefixes of neighbours by increasing length. The search ends
 at ``min_bytes``; neighbours not separated by then share the whole string.
 
@@ -31,6 +31,8 @@ from eventlake.llm.words import mix, prefix_sums, small_batches, span_hashes, te
 ANCHOR_BYTES = 16
 ANCHOR_BITS = 28
 LONGEST_RUN = 64
+#: As many symbols of nine bits as fit in a number.
+FIRST_SYMBOLS = 7
 SLICE_BYTES = 1 << 18
 SPAN = np.dtype([("doc_id", np.int64), ("start", np.int64), ("stop", np.int64)])
 
@@ -70,16 +72,21 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[t
         yield mix(least[start]), text + i, start + bounds[i], stop + bounds[i], span_hashes(sums, start, stop + size - 1)
 
 
+def _beginnings(text: np.ndarray) -> np.ndarray:
+    """The first ``FIRST_SYMBOLS`` symbols of every suffix as one number; symbols are below 512."""
+    key = np.zeros(len(text), np.int64)
+    for k in range(FIRST_SYMBOLS):
+        key = key << 9
+        key[:len(text) - k] |= text[k:]
+    return key
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes of ``text``, ordered by their first ``depth`` symbols at least.
 
-    Symbols are below 512. The first sort takes seven of them, each further one doubles that.
+    The first sort takes ``FIRST_SYMBOLS`` of them, each further one doubles that.
     """
-    key = np.zeros(len(text), np.int64)
-    for k in range(7):
-        key = key << 9
-        key[:len(text) - k] |= text[k:]
-    known = 7
+    key, known = _beginnings(text), FIRST_SYMBOLS
     while True:
         order = np.argsort(key)
         ordered = key[order]
@@ -95,29 +102,35 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 def shared_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Whether each suffix in ``order`` shares ``depth`` symbols with the one before it.
 
-    ``text`` ends with a symbol that is smaller than all others. A round holds the intervals
-    of suffixes that begin with the same string. The transform tells which symbols stand
-    before them, and extending the string by one of these leads to another interval. Where
-    one ends at a border not seen before, the two neighbours share the shorter string and no
-    more. Only such intervals can lead to further borders.
+    ``text`` ends with a symbol that is smaller than all others, and ``depth`` is
+    ``FIRST_SYMBOLS`` at least. A round holds the intervals of suffixes that begin with the
+    same string. The transform tells which symbols stand before them, and extending the
+    string by one of these leads to another interval. Where one ends at a border not seen
+    before, the two neighbours share the shorter string and no more. Only such intervals can
+    lead to further borders. Equal symbols that follow each other in the transform stay
+    neighbours when extended, so each stretch of them is handled as one.
     """
     n = len(text)
     transform = text[order - 1]
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    extended = place[order - 1]
-    border = np.zeros(n + 1, bool)
-    border[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
-    for _ in range(depth):
-        size = high - low
-        member = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-        key = np.repeat(np.arange(len(low)) << 9, size) | transform[member]
+    # The suffixes that begin with a symbol are in the order of those that it stands before.
+    extended = np.empty(n, np.int64)
+    extended[np.argsort(transform.astype(np.int16), kind="stable")] = np.arange(n)
+    new = np.append(True, transform[1:] != transform[:-1])
+    stretch, begin = np.cumsum(new) - 1, np.append(np.flatnonzero(new), n)
+    key = _beginnings(text)[order]
+    border = np.concatenate(([True], key[1:] != key[:-1], [True]))
+    low, high = np.flatnonzero(border[:-1]), np.flatnonzero(border[1:]) + 1
+    for _ in range(FIRST_SYMBOLS, depth):
+        first = stretch[low]
+        size = stretch[high - 1] - first + 1
+        member = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        start = extended[np.maximum(begin[member], np.repeat(low, size))]
+        stop = extended[np.minimum(begin[member + 1], np.repeat(high, size)) - 1] + 1
+        key = np.repeat(np.arange(len(low)) << 9, size) | transform[begin[member]]
         by = np.argsort(key)
         key = key[by]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        to = extended[member[by]]
-        low, high = np.minimum.reduceat(to, first), np.maximum.reduceat(to, first) + 1
+        low, high = np.minimum.reduceat(start[by], first), np.maximum.reduceat(stop[by], first)
         fresh = ~border[high]
         border[high] = True
         low, high = low[fresh], high[fresh]
@@ -177,13 +190,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each anchor of a batch with the smallest and the largest digest of the texts that have it."""
         for batch in small_batches(batches):
-            digest = np.array([xxhash.xxh64_intdigest(t.as_buffer()) & 0xFFFFFFFF for t in batch["text"]], np.uint32)
+            digest = np.array([xxhash.xxh64_intdigest(t.as_buffer()) for t in batch["text"]], np.uint64)
             found = [(a, digest[text]) for a, text, *_ in anchored_runs(*text_bytes(batch["text"]), min_bytes)]
-            anchor, own = (np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.uint32)), *found))
+            anchor, own = (np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.uint64)), *found))
             yield pa.RecordBatch.from_arrays(deal(*_ends(anchor, own, bits)), ["bucket", "anchors", "digests"])
 
     def in_several(table: pa.Table) -> pa.Table:
-        anchor, own = joined(table["anchors"], np.uint64), joined(table["digests"], np.uint32)
+        anchor, own = joined(table["anchors"], np.uint64), joined(table["digests"], np.uint64)
         anchor, _, own = _ends(anchor, own, bits)
         buckets, hashes = deal(np.unique(anchor[1:][anchor[1:] == anchor[:-1]]), bits)
         return pa.table({"bucket": buckets, "hashes": hashes})
@@ -207,14 +220,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
             sent, settled = _first_owners(anchor, content, doc)
             place = start - bounds[text]
             done = _merge(doc[settled], place[settled], (stop - start + place)[settled] + min_bytes - 1)
-            buckets, _, *cells = deal(anchor[sent], bits, content[sent], doc[sent], place[sent], (stop - start)[sent].astype(np.int32))
+            buckets, *cells = deal(anchor[sent], bits, content[sent], doc[sent], place[sent], (stop - start)[sent].astype(np.int32))
             cuts = np.cumsum([0] + [len(c.as_py()) // 8 for c in cells[0]])
             whole = data.tobytes()
             pieces = [whole[a:b + min_bytes - 1] for a, b in zip(start[sent].tolist(), stop[sent].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [buckets, *cells, pa.array([b"".join(pieces[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                  pa.array([done.tobytes()] + [b""] * (len(buckets) - 1), pa.binary())],
-                ["bucket", "contents", "docs", "places", "sizes", "bytes", "settled"])
+                ["bucket", "anchors", "contents", "docs", "places", "sizes", "bytes", "settled"])
 
     def resolve(table: pa.Table) -> pa.Table:
         content = joined(table["contents"], np.uint64)
@@ -228,9 +241,15 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         own, back = np.unique(content[first], return_inverse=True)
         sample = np.empty(len(own), np.int64)
         sample[back] = first
-        number, offset, least = earliest_owner([data[end[k] - size[k] - min_bytes + 1:end[k]] for k in sample.tolist()], doc[sample], min_bytes)
-        gone = least < doc[sample][number]
-        number, offset = number[gone], offset[gone]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for part in _anchor_groups(joined(table["anchors"], np.uint64)[sample], doc[sample], size[sample] + min_bytes - 1):
+            runs_of = sample[part]
+            number, offset, least = earliest_owner([data[end[k] - size[k] - min_bytes + 1:end[k]] for k in runs_of.tolist()], doc[runs_of], min_bytes)
+            gone = least < doc[runs_of][number]
+            found.append((part[number[gone]], offset[gone]))
+        number, offset = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(number, kind="stable")
+        number, offset = number[order], offset[order]
         cuts = np.searchsorted(number, np.arange(len(own) + 1))
         count = np.diff(cuts)[back]
         entry = np.repeat(first, count)
@@ -239,11 +258,30 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         spans = np.concatenate(spans)
         return pa.table({c: np.ascontiguousarray(spans[c]) for c in SPAN.names})
 
-    return (texts.mapInArrow(runs, "bucket int, contents binary, docs binary, places binary, sizes binary, "
+    return (texts.mapInArrow(runs, "bucket int, anchors binary, contents binary, docs binary, places binary, sizes binary, "
                                    "bytes binary, settled binary")
             .groupBy("bucket").applyInArrow(resolve, "doc_id long, start long, stop long"))
 
 
+def _anchor_groups(anchor: np.ndarray, doc: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Numbers of the runs to search together: whole anchors of about ``SLICE_BYTES`` in all.
+
+    Strings are only shared under one anchor. Where one document comes first with everything
+    under it, nothing there can be removed, so those runs are left out.
+    """
+    order = np.argsort(anchor, kind="stable")
+    if not len(order):
+        return
+    first = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1]))
+    several = np.minimum.reduceat(doc[order], first) < np.maximum.reduceat(doc[order], first)
+    count = np.diff(np.append(first, len(order)))
+    order, count = order[np.repeat(several, count)], count[several]
+    last = np.cumsum(count)
+    reach = np.cumsum(size[order])[last - 1] // SLICE_BYTES
+    cuts = last[np.flatnonzero(np.append(reach[1:] != reach[:-1], True)[:len(reach)])]
+    yield from (order[a:b] for a, b in zip(np.append(0, cuts[:-1]), cuts))
+
+
 def _ends(anchor: np.ndarray, digest: np.ndarray, bits: int) -> tuple[np.ndarray, int, np.ndarray]:
     """Arguments for ``deal``: each anchor once, or twice with its smallest and largest digest."""
     order = np.lexsort((digest, anchor))
