@@ -50,11 +50,12 @@ def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that stand earlier, with the offsets of what went.
+    """All documents without the lines and sentences that stand earlier, with the offsets of what went.
 
-    Every line that has a word is judged, however short it is.
+    Every line that has a word is judged, however short it is. Sentences within a line are
+    judged from 40 bytes on, some seven words; shorter ones are often phrases in common use.
     """
-    return without_repeated_units(_table(spark, data_dir, "documents"), min_words=1)
+    return without_repeated_units(_table(spark, data_dir, "documents"), min_words=1, sentence_bytes=40)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removal of lines or paragraphs that an earlier document already has.
+"""Removal of lines, paragraphs or sentences that an earlier document already has.
 
 Each unit's text is normalised and hashed; digests are grouped over the whole corpus and
 the first occurrence, by document id and then by position, stays. Only digests and offsets
@@ -19,15 +19,35 @@ from pyspark.sql import functions as F
 from eventlake.llm.words import small_batches
 
 UNITS = {"line": re.compile(r"[^\n]*\n?"), "paragraph": re.compile(r"(?:[^\n]+\n?)+\n*|\n+")}
-
-
-def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5) -> DataFrame:
+#: What closes a sentence: a stop with quotes or brackets after it and a space, or a full-width stop.
+SENTENCE_END = re.compile("(?<=[.!?])[\"'”’)\\]]*\\s+|[。！？]+\\s*")
+
+
+def spans_of(text: str, pattern: re.Pattern, min_words: int, sentence_bytes: int | None) -> Iterator[tuple[int, int, bytes]]:
+    """Start, stop and normalised text of every unit to judge, each before the sentences in it."""
+    for m in pattern.finditer(text):
+        words = m[0].lower().split()
+        if len(words) >= min_words:
+            yield m.start(), m.end(), " ".join(words).encode("utf-8", "replace")
+        if sentence_bytes is None or not words:
+            continue
+        ends = [e.end() for e in SENTENCE_END.finditer(text, m.start(), m.end()) if e.end() < m.end()]
+        for start, stop in zip([m.start(), *ends], [*ends, m.end()] if ends else []):
+            content = " ".join(text[start:stop].lower().split()).encode("utf-8", "replace")
+            if len(content) >= sentence_bytes:
+                yield start, stop, content
+
+
+def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5, sentence_bytes: int | None = None) -> DataFrame:
     """``doc_id, start, stop, first_doc_id`` of every unit that has an earlier occurrence.
 
     Offsets count characters and include the unit's line end. Units are equal if they
     have the same words, whatever their case and spacing; those of fewer than
-    ``min_words`` words are left alone. Rows without an id or text have no units. Equal
-    rows count as one document.
+    ``min_words`` words are left alone. With ``sentence_bytes``, the sentences of a unit are
+    judged as well, if they have that many bytes in UTF-8; so a passage that starts and ends
+    within lines goes but for its first and last sentence. Shorter sentences stay unless the
+    whole unit repeats. Rows without an id or text have no units. Equal rows count as one
+    document.
     """
     pattern = UNITS[unit]
 
@@ -35,13 +55,11 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5) -> D
         for batch in small_batches(batches):
             ids, starts, stops, digests = [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                for m in pattern.finditer(text):
-                    words = m[0].lower().split()
-                    if len(words) >= min_words:
-                        ids.append(doc)
-                        starts.append(m.start())
-                        stops.append(m.end())
-                        digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest())
+                for start, stop, content in spans_of(text, pattern, min_words, sentence_bytes):
+                    ids.append(doc)
+                    starts.append(start)
+                    stops.append(stop)
+                    digests.append(hashlib.blake2b(content, digest_size=16).digest())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()),
                                               pa.array(stops, pa.int64()), pa.array(digests, pa.binary())],
                                              ["doc_id", "start", "stop", "digest"])
@@ -55,29 +73,32 @@ def repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5) -> D
             .select("doc_id", "start", "stop", "first_doc_id"))
 
 
-def without_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5) -> DataFrame:
+def without_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5, sentence_bytes: int | None = None) -> DataFrame:
     """One row per document: ``doc_id, text`` (what stays), ``n_chars, n_removed, n_spans, removed``.
 
-    ``removed`` lists the original ``start`` and ``stop`` of every unit taken out. A null
-    text stays null. Other columns are not returned.
+    ``removed`` lists the original ``start`` and ``stop`` of every unit taken out, without
+    those inside another. A null text stays null. Other columns are not returned.
     """
-    spans = (repeated_units(docs, unit, min_words).groupBy("doc_id")
+    spans = (repeated_units(docs, unit, min_words, sentence_bytes).groupBy("doc_id")
              .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            kept, sizes, gone = [], [], []
+            kept, sizes, gone, taken = [], [], [], []
             for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
-                at, parts = 0, []
-                for span in removed or ():
-                    parts.append(text[at:span["start"]])
-                    at = span["stop"]
+                at, parts, outer = 0, [], []
+                for span in sorted(removed or (), key=lambda x: (x["start"], -x["stop"])):
+                    if span["stop"] > at:
+                        parts.append(text[at:span["start"]])
+                        at = span["stop"]
+                        outer.append(span)
                 kept.append(None if text is None else "".join(parts) + text[at:])
                 sizes.append(len(text or ""))
                 gone.append(len(text or "") - len(kept[-1] or ""))
+                taken.append(outer if removed is not None else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()),
-                 pa.array([len(x or ()) for x in batch["removed"].to_pylist()], pa.int64()), batch["removed"]],
+                 pa.array([len(x or ()) for x in taken], pa.int64()), pa.array(taken, batch["removed"].type)],
                 ["doc_id", "text", "n_chars", "n_removed", "n_spans", "removed"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")

@@ -63,6 +63,28 @@ def without_repeated_bytes(docs, size):
     return out
 
 
+def without_repeated_units(docs, unit="line", min_words=5, sentence_bytes=None):
+    """{doc_id: text} without the characters of units and sentences that stand earlier."""
+    seen, out = set(), {}
+    for i, text in sorted(docs):
+        units, at = [], 0
+        for part in re.split(r"(?<=\n)" if unit == "line" else r"(?<=\n)(?=[^\n])(?<=\n\n)", text):
+            units.append((at, at + len(part), min_words, None))
+            if sentence_bytes:
+                cuts = [0, *(m.end() for m in re.finditer(r"[.!?]\s+", part) if m.end() < len(part)), len(part)]
+                units += [(at + a, at + b, 0, sentence_bytes) for a, b in zip(cuts, cuts[1:]) if len(cuts) > 2]
+            at += len(part)
+        gone = set()
+        for start, stop, words, size in sorted(units, key=lambda u: u[0]):
+            content = text[start:stop].lower().split()
+            if content and len(content) >= words and len(" ".join(content).encode()) >= (size or 0):
+                if tuple(content) in seen:
+                    gone.update(range(start, stop))
+                seen.add(tuple(content))
+        out[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    return out
+
+
 def base_scores(train, docs):
     """{doc_id: (n_tokens, n_known, score)} of a smoothed unigram model."""
     def tokens(text):

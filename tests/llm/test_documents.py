@@ -93,6 +93,23 @@ def test_short_lines_of_earlier_documents_go(spark, out_dir):
     assert {r.doc_id: r.text for r in jobs.line_dedup(spark, out_dir).collect()} == {0: texts[0], 1: "\nsecond text\n日本語の文章です。", 2: "end"}
 
 
+def test_repeated_units_equal_a_search_through_all_texts(docs):
+    for options in ({"min_words": 1}, {"min_words": 3, "sentence_bytes": 12}, {"unit": "paragraph", "min_words": 1, "sentence_bytes": 12}):
+        texts = [(i, (t or "").replace(" b", ". b")) for i, t in DOCS]
+        frame = docs.sparkSession.createDataFrame(texts, "doc_id long, text string").repartition(3)
+        got = {r.doc_id: r.text for r in without_repeated_units(frame, **options).collect()}
+        assert got == brute_force.without_repeated_units(texts, **options), options
+
+
+def test_sentences_of_a_passage_within_lines_go(spark):
+    # A made-up passage that starts and ends within lines.
+    passage = "The river rose over its banks. Nobody had seen that before! "
+    texts = [f"First text. {passage}It ends. Short one.", f"Second text. {passage}Short one. More follows."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed, [tuple(x) for x in r.removed or ()]) for r in without_repeated_units(rows, sentence_bytes=20).collect()}
+    assert got == {0: (texts[0], 0, []), 1: ("Second text. Short one. More follows.", 60, [(13, 44), (44, 73)])}
+
+
 @pytest.mark.parametrize("words", range(1, 8))
 def test_a_short_document_alone_is_one_shingle(words):
     assert [len(s) for s in shingle_sets(pa.array([" ".join("abcdefg"[:words])]), 5)] == [max(1, words - 4)]
