@@ -225,14 +225,15 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
             whole = data.tobytes()
             pieces = [whole[a:b + min_bytes - 1] for a, b in zip(start[sent].tolist(), stop[sent].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [buckets, *cells, pa.array([b"".join(pieces[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                [buckets, *cells, pa.array([pa.compress(b"".join(pieces[a:b]), "zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                  pa.array([done.tobytes()] + [b""] * (len(buckets) - 1), pa.binary())],
                 ["bucket", "anchors", "contents", "docs", "places", "sizes", "bytes", "settled"])
 
     def resolve(table: pa.Table) -> pa.Table:
         content = joined(table["contents"], np.uint64)
         doc, place, size = joined(table["docs"], np.int64), joined(table["places"], np.int64), joined(table["sizes"], np.int32).astype(np.int64)
-        data = b"".join(table["bytes"].to_pylist())
+        data = b"".join(pa.decompress(packed, int((np.frombuffer(sizes, np.int32) + min_bytes - 1).sum()), "zstd", asbytes=True)
+                        for packed, sizes in zip(table["bytes"].to_pylist(), table["sizes"].to_pylist()))
         end = np.cumsum(size + min_bytes - 1)
         first, later = _first_owners(content, content, doc)
         spans = [joined(table["settled"], SPAN)]
