@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps,
 columns of ``documents``; the last returns their token ids instead of their texts. Every row
 is a document of its own, also if it shares its ``doc_id`` with others or has none: equal
 rows are near copies, of which one stays, and rows that differ in their text all take part.
+Further columns are kept; names that begin with ``_corpus_`` are reserved.
 """
 
 from __future__ import annotations
@@ -27,16 +28,16 @@ PASSAGE_BYTES = 150
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_id`` that no two rows share, in the order of ``doc_id``, null last."""
+    """``docs`` with a ``_corpus_row`` that no two rows share, in the order of ``doc_id``, null last."""
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
-        return docs.withColumn("row_id", F.col("doc_id"))
-    return with_sequence(docs, [], [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")], name="row_id")
+        return docs.withColumn("_corpus_row", F.col("doc_id"))
+    return with_sequence(docs, [], [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")], name="_corpus_row")
 
 
 def by_row(rows: DataFrame) -> DataFrame:
-    """The rows with their ``row_id`` as ``doc_id``, for operators that tell documents apart by that."""
-    return rows.drop("doc_id").withColumnRenamed("row_id", "doc_id")
+    """The rows with their ``_corpus_row`` as ``doc_id``, for operators that tell documents apart by that."""
+    return rows.drop("doc_id").withColumnRenamed("_corpus_row", "doc_id")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,16 +45,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     rows = with_row_ids(docs)
     graded = grade_texts(by_row(rows), fit_grades(jobs.rated_documents(docs, labels), jobs.GRADES))
-    good = graded.filter("p_top >= 0.5").select(F.col("doc_id").alias("row_id"))
-    return rows.join(good, "row_id", "left_semi").select(*docs.columns)
+    good = graded.filter("p_top >= 0.5").select(F.col("doc_id").alias("_corpus_row"))
+    return rows.join(good, "_corpus_row", "left_semi").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every group that shares four fifths of its five-word shingles."""
     rows = with_row_ids(docs)
     groups = similar_documents(by_row(rows), shingle_words=5, percent=80)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_corpus_row"))
+    return rows.join(first, "_corpus_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,8 +62,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     rows = with_row_ids(docs)
     kept = without_repeated_bytes(by_row(rows), PASSAGE_BYTES, whole_characters=True).filter("n_removed < n_bytes OR n_bytes = 0")
     text = F.decode("kept", "UTF-8")
-    cut = kept.select(F.col("doc_id").alias("row_id"), text.alias("text"), F.length(text).cast("long").alias("n_chars"))
-    return (rows.drop("text", "n_chars").join(cut, "row_id")
+    cut = kept.select(F.col("doc_id").alias("_corpus_row"), text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    return (rows.drop("text", "n_chars").join(cut, "_corpus_row")
             .select(*docs.columns))
 
 
@@ -70,7 +71,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Every document as often as the mix of sources takes it."""
     rows = with_row_ids(docs)
     mixed = mix_sources(by_row(rows), jobs.SOURCE_WEIGHTS, budget=1.5, max_repeats=2).filter("repeats > 0")
-    return (rows.join(mixed.select(F.col("doc_id").alias("row_id"), "repeats"), "row_id").withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))))
+    return (rows.join(mixed.select(F.col("doc_id").alias("_corpus_row"), F.col("repeats").alias("_corpus_repeats")), "_corpus_row")
+            .withColumn("_corpus_repeats", F.explode(F.sequence(F.lit(1), F.col("_corpus_repeats").cast("int"))))
             .select(*docs.columns))
 
 
