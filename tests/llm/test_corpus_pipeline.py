@@ -52,3 +52,12 @@ def test_the_mix_takes_no_row_more_than_twice(spark, out_dir, rows):
     got, given = rows_of(corpus_pipeline.mix_by_weight(spark, frame(spark, rows), out_dir)), Counter(rows)
     assert set(got) == set(given)
     assert all(given[r] <= n <= 2 * given[r] for r, n in got.items())
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_by_weight])
+def test_further_columns_stay_whatever_their_names(spark, out_dir, stage):
+    rows = spark.createDataFrame([(i, prose(), "en", "web", 9, -i, 7) for i in range(4)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, row_id long, repeats int")
+    got = stage(spark, rows, out_dir)
+    assert got.columns == rows.columns
+    assert {(r.doc_id, r.row_id, r.repeats) for r in got.collect()} == {(i, -i, 7) for i in range(4)}
