@@ -67,10 +67,15 @@ def sales_changes(rest: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
             .agg(F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n").alias("n_purchases")))
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, known as such when a query is planned, so that nothing runs for them."""
+    return spark.range(1).where(F.lit(False)).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+
+
 def _summaries(spark: SparkSession, root: str, days: dict[str, str], buckets: list[int] | None = None) -> DataFrame:
     """The user summaries of ``days``, a dict from each day to the folder that has its own."""
     if not days:
-        return spark.createDataFrame([], SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
+        return _empty(spark, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
     runs = sorted(set(days.values()))
     current = F.lit(False)
     for run in runs:
@@ -85,7 +90,7 @@ def _store(summaries: DataFrame, root: str, run: str) -> None:
 
 
 def _sales(spark: SparkSession, root: str, run: str | None) -> DataFrame:
-    return spark.read.schema(SALES_SCHEMA).parquet(f"{root}/sales/{run}") if run else spark.createDataFrame([], SALES_SCHEMA)
+    return spark.read.schema(SALES_SCHEMA).parquet(f"{root}/sales/{run}") if run else _empty(spark, SALES_SCHEMA)
 
 
 def apply_landing_day(day_events: DataFrame, day: str, root: str, buckets: int = BUCKETS, reruns: bool = True) -> None:

@@ -109,6 +109,12 @@ def test_a_day_reads_only_its_lines_and_the_users_they_touch(spark, out_dir):
     assert "bucket#" in scan.split("PartitionFilters")[1]
 
 
+def test_nothing_runs_for_summaries_and_sales_that_do_not_exist(spark, out_dir):
+    for none in (curated._summaries(spark, out_dir, {}), curated._sales(spark, out_dir, None)):
+        plan = none._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith("LocalRelation <empty>") and none.count() == 0
+
+
 def test_a_run_that_breaks_off_changes_nothing(spark, out_dir, monkeypatch):
     events = spark.createDataFrame(ROWS, SCHEMA)
     curated.apply_landing_day(events.where("landed_date = '2026-03-01'"), "2026-03-01", out_dir)
