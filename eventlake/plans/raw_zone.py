@@ -59,12 +59,14 @@ def compact(lines: DataFrame, zone: str, file_bytes: int = FILE_BYTES) -> DataFr
     run = f"files/{uuid.uuid4().hex}"
     file_layout(lines, file_bytes).write.parquet(f"{root}/{run}/layout")
     layout = spark.read.parquet(f"{root}/{run}/layout")
-    n_files = layout.select("folder", "file").distinct().count()
+    # A row for each new file. Each file gets a task of its own, so no task sorts more than one.
+    files = layout.select("folder", "file").distinct().withColumn("task", F.row_number().over(Window.orderBy("folder", "file")) - 1)
+    n_files = files.count()
     # Paths sort as text and have no empty parts. Rows are sorted by the columns that name
     # their file, so the writer leaves them in that order.
-    (lines.select(*LINE_COLUMNS).join(layout, "line_id")
+    (lines.select(*LINE_COLUMNS).join(layout.join(F.broadcast(files), ["folder", "file"]), "line_id")
      .withColumn("place", F.concat("folder", F.lit("/"))).withColumn("file", F.lpad(F.col("file").cast("string"), 15, "0"))
-     .repartition(max(1, n_files), "place", "file").sortWithinPartitions("place", "file", "position").drop("position")
+     .repartitionById(max(1, n_files), F.col("task")).drop("task").sortWithinPartitions("place", "file", "position").drop("position")
      .write.partitionBy("place", "file").parquet(f"{root}/{run}/lines"))
     before = lines.groupBy(folder_of(F.col("source_file")).alias("folder")).agg(
         F.count_distinct("source_file").alias("files_before"), F.sum(F.octet_length("line") + 1).cast("long").alias("n_bytes"))

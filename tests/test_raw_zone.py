@@ -1,6 +1,7 @@
 """Compaction of the raw zone on made-up lines, also after a run that broke off."""
 
 import random
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -58,6 +59,14 @@ def test_files_are_few_and_keep_every_line_in_order(spark, out_dir, small_blocks
     assert counted["raw/dt=2026-03-01"][:2] == (31, len({r.target_file for r in got if r.folder == "raw/dt=2026-03-01"}))
 
 
+def test_each_file_is_written_by_a_task_of_its_own(spark, out_dir):
+    rows = made_up_lines("raw/dt=2026-03-01", 400, 0) + made_up_lines("raw/dt=2026-03-02", 400, 1000)
+    raw_zone.compact(spark.createDataFrame(rows, LINE_SCHEMA), out_dir, LIMIT)
+    files = {r.target_file for r in raw_zone.read_zone(spark, out_dir).select("target_file").collect()}
+    tasks = {re.search(r"/part-(\d+)", file)[1] for file in files}
+    assert len(tasks) == len(files) > 20
+
+
 def test_a_run_that_breaks_off_changes_nothing_and_a_rerun_mends_it(spark, out_dir, monkeypatch):
     first, second = made_up_lines("raw/a", 60, 0), made_up_lines("raw/b", 60, 100)
     raw_zone.compact(spark.createDataFrame(first, LINE_SCHEMA), out_dir, LIMIT)
