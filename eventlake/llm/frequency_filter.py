@@ -2,20 +2,24 @@
 
 The filter stores a pair's count as its logarithm: the pair is inserted once for each level
 up to that of its count, and a lookup asks for one level after the other until one is
-missing. Tasks that count pairs each fill their own part of the filter, so its size is fixed
-and the workers get it whole. Frequent words are broadcast with exact counts, up to a fixed
-number. Rare words and pairs beyond that stay in tables, and the tokens that need them get
-them by joins, so every count is used however large the corpus is.
+missing. The filter lies in parts, one for each bucket of pairs, and a part's size follows
+the pairs it holds, so every pair counts and the filter is never overfull.
+
+The texts to score are packed into blocks. A block sends each of its pairs once to the part
+that knows it, and gets back a level for each, in the same order. Frequent words are broadcast
+with exact counts, up to a fixed number; the others are looked up like the pairs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,131 +30,155 @@ from eventlake.llm.words import mix, small_batches, text_bytes, text_slices, wor
 
 END = np.uint64(0x243F6A8885A308D3)
 FREQUENT_WORDS = 1 << 20
-FILTER_BITS = 28
-PROBES = 4
-#: Insertions for each probe and bit: half of the bits are set then.
-FILL = math.log(2)
+PROBES = 10
+#: Bits of the filter for each probe of an insertion, beyond the first: half of all bits are set then.
+FILL = 1 / math.log(2) - 1
+LEAST_BITS = 1 << 13
+COUNT_BYTES = 32 << 20
 PAIR_WEIGHT = 0.2
 
 
-def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashed words of slices of the texts, each text closed by an end token, and their bounds."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words of the texts, each text closed by an end token, and each text's first token."""
     data, bounds = text_bytes(texts)
+    found, starts, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     for i, j in text_slices(data, bounds):
         words, at = word_hashes(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
-        yield np.insert(words, at[1:], END), at + np.arange(len(at))
+        found.append(np.insert(words, at[1:], END))
+        starts.append(n + at[:-1] + np.arange(j - i))
+        n += len(found[-1])
+    return np.concatenate(found), np.concatenate(starts)
+
+
+def pairs(words: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of each token and the one before it; the first token of a text follows an end.
+
+    Of the hash only the bucket's ``bits`` and the next 32 are kept, the others are 0.
+    """
+    whole = mix(np.concatenate(([END], words[:-1])) * np.uint64(0x9E3779B97F4A7C15) + words)
+    return whole >> np.uint64(32 - bits) << np.uint64(32 - bits)
+
+
+def _in_bucket(pair: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits that tell a pair from others of its bucket."""
+    return (pair >> np.uint64(32 - bits)).astype(np.uint32)
+
+
+def _summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and the sum of the counts of each."""
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
 
 
-def pairs(words: np.ndarray) -> np.ndarray:
-    """A hash of each token and the one before it; the first token of a text follows an end."""
-    return mix(np.concatenate(([END], words[:-1])) * np.uint64(0x9E3779B97F4A7C15) + words)
+def _steps(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place and step of each pair's probes at one level, before they are scaled to a filter."""
+    first = mix(keys.astype(np.uint64) + np.uint64(level * 0x632BE59BD9B4E019 % (1 << 64)))
+    return first, mix(first) | np.uint64(1)
 
 
-def _places(keys: np.ndarray, level: int, bits: int, size: int) -> np.ndarray:
-    """Filter places of a pair at one level, in the part that its bucket owns."""
-    first = mix(keys + np.uint64(level * 0x632BE59BD9B4E019 % (1 << 64)))
-    step = mix(first) | np.uint64(1)
-    inner = (first[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64((size >> bits) - 1)
-    return ((keys >> np.uint64(64 - bits))[:, None] * np.uint64(size >> bits) + inner).astype(np.int64)
+def _places(first: np.ndarray, step: np.ndarray, probe: int, size: int) -> np.ndarray:
+    return ((first + step * np.uint64(probe) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+
+
+def filter_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter, as packed bits, that holds the level of each pair's count."""
+    level = np.log2(counts).astype(np.int64) + 1
+    size = max(LEAST_BITS, math.ceil(PROBES * int(level.sum()) * (1 + FILL) / 8) * 8)
+    part = np.zeros(size, bool)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        first, step = _steps(keys[level >= k], k)
+        for probe in range(PROBES):
+            part[_places(first, step, probe, size)] = True
+    return np.packbits(part, bitorder="little")
+
+
+def pair_levels(keys: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The level stored for each pair, 0 where there is none."""
+    level = np.zeros(len(keys), np.uint8)
+    left = np.arange(len(keys) if len(part) else 0)
+    while len(left):
+        first, step = _steps(keys[left], int(level[left[0]]) + 1)
+        for probe in range(PROBES):
+            place = _places(first, step, probe, len(part) * 8)
+            there = (part[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            left, first, step = left[there], first[there], step[there]
+        level[left] += 1
+    return level
 
 
 @dataclass(frozen=True)
 class PairModel:
-    """Exact counts of all tokens, the pairs beyond the filter, and the broadcast part.
+    """Counts of all tokens and levels of all pairs, by bucket, and the broadcast part.
 
-    That part holds the frequent words with their counts, the filter, and which of its
-    buckets have further pairs in the table.
+    That part holds the frequent words with their counts, and which buckets have further words.
     """
 
-    counts: DataFrame
-    more_pairs: DataFrame
+    parts: DataFrame
     total: int
     distinct: int
     bucket_bits: int
     shared: Broadcast
 
-    def unigram(self, count):
-        """Smoothed probability of a token from its count; also for columns."""
-        return (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-
 
 def fit_pairs(docs: DataFrame) -> PairModel:
-    """Count the tokens and token pairs of ``docs (text)``; a null text is one end token.
-
-    The most frequent pairs fill the filter and the others go to a table.
-    """
+    """Count the tokens and token pairs of ``docs (text)``; a null text is one end token."""
     spark = docs.sparkSession
     bits = bucket_bits(spark)
-    texts = docs.select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in tokens(batch["text"]))]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
-
-    counts = saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The least count that leaves at most FREQUENT_WORDS words; counts above the last step are rare.
-    steps = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, words = 100_001, 0
-    for step in steps:
-        words += step["count"]
-        if words > FREQUENT_WORDS:
-            break
-        least = step["n"]
-    frequent = counts.filter(F.col("n") >= least).toArrow()
-    word, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(word)
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(pairs(w) for w, _ in tokens(batch["text"]))]), return_counts=True)
-            yield pa.RecordBatch.from_arrays(deal(key, bits, n.astype(np.uint32)), ["bucket", "pairs", "counts"])
-
-    size = 1 << FILTER_BITS
+        names = ["bucket", "words", "word_counts", "pairs", "pair_counts"]
+        for batch in small_batches(batches, COUNT_BYTES):
+            words, _ = tokens(batch["text"])
+            word, n = np.unique(words, return_counts=True)
+            cells = deal(word, bits, n.astype(np.uint32))
+            none = pa.nulls(len(cells[0]), pa.binary())
+            yield pa.RecordBatch.from_arrays([*cells, none, none], names)
+            pair, n = np.unique(pairs(words, bits), return_counts=True)
+            bucket, _, *cells = deal(pair, bits, _in_bucket(pair, bits), n.astype(np.uint32))
+            none = pa.nulls(len(bucket), pa.binary())
+            yield pa.RecordBatch.from_arrays([bucket, none, none, *cells], names)
 
     def fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        pair, n = joined(table["pairs"], np.uint64), joined(table["counts"], np.uint32)
-        order = np.argsort(pair)
-        first = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1]))
-        pair, n = pair[order][first], np.add.reduceat(n[order], first, dtype=np.int64)
-        level = np.log2(n).astype(np.int64) + 1
-        room = int(FILL * (size >> bits) / PROBES)
-        by_count = np.argsort(-n, kind="stable")
-        fits = np.zeros(len(n), bool)
-        fits[by_count] = np.cumsum(level[by_count]) <= room
-        part = np.zeros(size >> bits, bool)
-        for k in range(1, int(level.max()) + 1):
-            part[_places(pair[fits & (level >= k)], k, bits, size) & ((size >> bits) - 1)] = True
-        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()),
-                         "part": pa.array([np.packbits(part, bitorder="little").tobytes()], pa.binary()),
-                         "pairs": pa.array([pair[~fits].tobytes()], pa.binary()),
-                         "levels": pa.array([level[~fits].astype(np.int32).tobytes()], pa.binary())})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(joined(batch["pairs"], np.int64)), pa.array(joined(batch["levels"], np.int32))],
-                                             ["pair", "level"])
+        word, n = _summed(joined(table["words"], np.uint64), joined(table["word_counts"], np.uint32))
+        part = filter_part(*_summed(joined(table["pairs"], np.uint32), joined(table["pair_counts"], np.uint32)))
+        frequent = np.zeros(len(word), bool)
+        frequent[np.argsort(-n, kind="stable")[:FREQUENT_WORDS >> bits]] = True
+        cells = [x.tobytes() for x in (word[frequent], n[frequent], word[~frequent], n[~frequent], part)]
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "total": [int(n.sum())], "distinct": [len(word)],
+                         **{name: pa.array([x], pa.binary()) for name, x in zip(("frequent", "frequent_counts", "words", "counts", "part"), cells)}})
+
+    parts = saved(docs.select("text").mapInArrow(count, "bucket int, words binary, word_counts binary, pairs binary, pair_counts binary")
+                  .groupBy("bucket").applyInArrow(fill, "bucket int, total long, distinct long, frequent binary, frequent_counts binary, "
+                                                        "words binary, counts binary, part binary"))
+    total, distinct, more = 0, 0, np.zeros(1 << bits, bool)
+    word, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for row in parts.select("bucket", "total", "distinct", "frequent", "frequent_counts", (F.length("words") > 0).alias("more")).toLocalIterator():
+        total, distinct, more[row.bucket] = total + row.total, distinct + row.distinct, row.more
+        word.append(np.frombuffer(row.frequent, np.uint64))
+        n.append(np.frombuffer(row.frequent_counts, np.int64))
+    word, n = np.concatenate(word), np.concatenate(n)
+    order = np.argsort(word)
+    return PairModel(parts.select("bucket", "words", "counts", "part"), total, distinct, bits,
+                     spark.sparkContext.broadcast((word[order], n[order], more)))
 
-    parts = saved(texts.mapInArrow(collect, "bucket int, pairs binary, counts binary")
-                  .groupBy("bucket").applyInArrow(fill, "bucket int, part binary, pairs binary, levels binary"))
-    whole, more = np.zeros((1 << bits, (size >> bits) // 8), np.uint8), np.zeros(1 << bits, bool)
-    for row in parts.select("bucket", "part", (F.length("pairs") > 0).alias("more")).toLocalIterator():
-        whole[row.bucket], more[row.bucket] = np.frombuffer(row.part, np.uint8), row.more
-    more_pairs = parts.filter(F.length("pairs") > 0).select("pairs", "levels").mapInArrow(unpack, "pair long, level int")
-    return PairModel(counts, more_pairs, total, distinct, bits,
-                     spark.sparkContext.broadcast((word[order], n[order], whole.reshape(-1), more)))
 
+def _counts(words: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each word, 0 for those that are not among the ``known`` ones, which ascend."""
+    place = np.searchsorted(known, words)
+    return np.where((np.append(known, END)[place] == words) & (place < len(known)), np.append(counts, 0)[place], 0)
 
-def pair_levels(keys: np.ndarray, bloom: np.ndarray, bits: int) -> np.ndarray:
-    """The level stored for each pair, 0 where there is none."""
-    level = np.zeros(len(keys), np.int64)
-    left = np.arange(len(keys))
-    while len(left):
-        place = _places(keys[left], int(level[left[0]]) + 1, bits, len(bloom) * 8)
-        left = left[(bloom[place >> 3] >> (place & 7).astype(np.uint8) & 1).all(1)]
-        level[left] += 1
-    return level
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in compressed blocks, each named by a digest of what it holds."""
+    for batch in small_batches(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        data = sink.getvalue().to_pybytes()
+        name = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+        yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([data], pa.binary())], ["block", "data"])
 
 
 def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
@@ -164,56 +192,64 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
     shared, bits = model.shared, model.bucket_bits
     total, distinct = model.total, model.distinct
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the tokens that the broadcast part settles, and lists of the others."""
-        frequent, count, bloom, more = shared.value
-        for batch in small_batches(batches):
-            sums, sizes, rest = [np.zeros((4, 0))], [np.zeros(1, np.int64)], [np.zeros((4, 0), np.int64)]
-            for words, at in tokens(batch["text"]):
-                # The first token follows an end, as do all that begin a text.
-                own, back = np.unique(np.append(END, words), return_inverse=True)
-                place = np.searchsorted(frequent, own)
-                found = np.append(frequent, END)[place] == own
-                found &= place < len(frequent)
-                n = np.where(found, np.append(count, 0)[place], 0)[back]
-                # With all words in the broadcast part, one that isn't there has no count.
-                settled = (found | (len(frequent) == distinct))[back]
-                before, n = n[:-1], n[1:]
-                key = pairs(words)
-                level = np.zeros(len(words), np.int64)
-                usable = np.flatnonzero((before > 0) | ~settled[:-1])
-                level[usable] = pair_levels(key[usable], bloom, bits)
-                settled = settled[:-1] & settled[1:] & ((level > 0) | (before == 0) | ~more[(key >> np.uint64(64 - bits)).astype(np.int64)])
-                followed = np.where(level > 0, np.minimum(1.0, 2.0 ** (level - 1) / np.maximum(before, 1)), 0.0)
-                base = (n + 0.5) / (total + 0.5 * (distinct + 1))
-                mixed = np.where(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base, base)
-                table = np.zeros((4, len(words) + 1))
-                np.cumsum([(n > 0) & settled, np.log10(base) * settled, np.log10(mixed) * settled, ~settled], axis=1, out=table[:, 1:])
-                sums.append(np.vstack((np.diff(at), np.diff(table[:3, at]))))
-                sizes.append(np.diff(table[3, at]).astype(np.int64))
-                previous = np.append(END, words[:-1])
-                rest.append(np.stack([x[~settled].view(np.int64) for x in (words, previous, key, level)]))
-            whole, cuts = np.concatenate(sums, axis=1), pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(x.astype(np.int64)) for x in whole[:2]), *(pa.array(x) for x in whole[2:]),
-                 *(pa.ListArray.from_arrays(cuts, pa.array(x)) for x in np.concatenate(rest, axis=1))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "previous", "pairs", "levels"])
-
-    scored = saved(docs.select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                                      "words array<long>, previous array<long>, pairs array<long>, levels array<long>")
-                   .withColumn("row", F.monotonically_increasing_id()))
-    before = F.coalesce("n_before", F.lit(0))
-    level = F.greatest("levels", F.coalesce("level", F.lit(0)))
-    followed = F.when(level > 0, F.least(F.lit(1.0), F.pow(F.lit(2.0), level - 1) / F.greatest(before, F.lit(1)))).otherwise(0.0)
-    base = model.unigram(F.coalesce("n", F.lit(0)))
-    mixed = F.when(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base).otherwise(base)
-    rest = (scored.select("row", F.inline(F.arrays_zip("words", "previous", "pairs", "levels")))
-            .join(model.counts.withColumnRenamed("word", "words"), "words", "left")
-            .join(model.counts.select(F.col("word").alias("previous"), F.col("n").alias("n_before")), "previous", "left")
-            .join(model.more_pairs.withColumnRenamed("pair", "pairs"), "pairs", "left")
-            .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10(mixed)).alias("more")))
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+    def frequent_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts from the broadcast part, and which words may be among the further ones."""
+        known, counts, more = shared.value
+        n = _counts(words, known, counts)
+        return n, (n == 0) & more[(words >> np.uint64(64 - bits)).astype(np.int64)]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(batch["block"].to_pylist(), batch["data"]):
+                words, _ = tokens(pa.ipc.open_stream(data.as_buffer()).read_all()["text"])
+                word, pair = np.unique(np.append(END, words)), np.unique(pairs(words, bits))
+                bucket, cells = deal(word[frequent_counts(word)[1]], bits)
+                yield pa.RecordBatch.from_arrays([bucket, pa.array([block] * len(bucket), pa.int64()), cells, pa.nulls(len(bucket), pa.binary())],
+                                                 ["bucket", "block", "words", "pairs"])
+                bucket, _, cells = deal(pair, bits, _in_bucket(pair, bits))
+                yield pa.RecordBatch.from_arrays([bucket, pa.array([block] * len(bucket), pa.int64()), pa.nulls(len(bucket), pa.binary()), cells],
+                                                 ["bucket", "block", "words", "pairs"])
+
+    def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, part: pa.Table) -> pa.Table:
+        counts = _counts(joined(asked["words"], np.uint64), joined(part["words"], np.uint64), joined(part["counts"], np.int64))
+        levels = pair_levels(joined(asked["pairs"], np.uint32), joined(part["part"], np.uint8))
+
+        def cells(values: np.ndarray, column: str, width: int) -> pa.Array:
+            """The values in cells that match those of the column they answer."""
+            sizes = pc.fill_null(pc.binary_length(asked[column]), 0).to_numpy() // width * values.itemsize
+            ends = np.cumsum(np.append(0, sizes)).astype(np.int32)
+            return pa.Array.from_buffers(pa.binary(), len(asked), [None, pa.py_buffer(ends), pa.py_buffer(values.tobytes())])
+
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "counts": cells(counts, "words", 8), "levels": cells(levels, "pairs", 4)})
+
+    def score(key: tuple[pa.Scalar, ...], blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        # Equal blocks ask the same and get equal answers.
+        found = [dict(sorted((b, x) for b, x in zip(answers["bucket"].to_pylist(), answers[name].to_pylist()) if x)) for name in ("counts", "levels")]
+        further, levels = (np.frombuffer(b"".join(x.values()), kind) for x, kind in zip(found, (np.int64, np.uint8)))
+        scored = []
+        for data in blocks["data"].to_pylist():
+            rows = pa.ipc.open_stream(data).read_all()
+            words, starts = tokens(rows["text"])
+            # The first token follows an end, as do all that begin a text.
+            own, back = np.unique(np.append(END, words), return_inverse=True)
+            n, asked = frequent_counts(own)
+            pair, place = np.unique(pairs(words, bits), return_inverse=True)
+            if (asked.sum(), len(pair)) != (len(further), len(levels)):
+                raise RuntimeError("the texts changed while they were scored")
+            n[asked] = further
+            before, n, level = n[back][:-1], n[back][1:], levels[place].astype(np.float64)
+            followed = np.where(level > 0, np.minimum(1.0, 2.0 ** (level - 1) / np.maximum(before, 1)), 0.0)
+            base = (n + 0.5) / (total + 0.5 * (distinct + 1))
+            mixed = np.where(before > 0, PAIR_WEIGHT * followed + (1 - PAIR_WEIGHT) * base, base)
+            sums = [np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64), np.log10(base), np.log10(mixed))]
+            scored.append(pa.table([rows["doc_id"], pa.array(np.diff(starts, append=len(words))), *map(pa.array, sums)],
+                                   ["doc_id", "n_tokens", "n_known", "base_score", "score"]))
+        return pa.concat_tables(scored) if scored else pa.table({name: pa.array([], kind) for name, kind in (
+            ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
+
+    # Both uses of the blocks read one shuffle.
+    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "block long, data binary").repartition("block")
+    answers = (blocks.mapInArrow(ask, "bucket int, block long, words binary, pairs binary").groupBy("bucket")
+               .cogroup(model.parts.groupBy("bucket")).applyInArrow(answer, "block long, bucket int, counts binary, levels binary"))
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import brute_force
 from eventlake.llm import jobs
-from eventlake.llm.frequency_filter import fit_pairs, score_texts
+from eventlake.llm.frequency_filter import filter_part, fit_pairs, pair_levels, score_texts
 from eventlake.llm.graded_quality import fit_grades, grade_texts
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.parity_join import BlockKeys, shingle_sets, similar_documents
@@ -143,6 +143,19 @@ def test_words_and_pairs_beyond_the_broadcast_part_count_the_same(docs, monkeypa
             assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score))
 
 
+def test_a_filter_part_grows_with_its_pairs_and_finds_no_false_levels():
+    keys = np.random.default_rng(4).permutation(1 << 20).astype(np.uint32)[:60000]
+    counts = np.arange(30000) % 9 + 1
+    levels = pair_levels(keys, filter_part(keys[:30000], counts))
+    assert np.mean(levels[:30000] == np.log2(counts).astype(int) + 1) > 0.998
+    assert (levels[:30000] > 0).all() and np.mean(levels[30000:] == 0) > 0.998
+
+
+def test_tokens_are_looked_up_without_a_row_each(docs):
+    plan = score_texts(docs, fit_pairs(docs))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Generate" not in plan and "Join" not in plan
+
+
 def test_mix_meets_the_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 9), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(3000)]
