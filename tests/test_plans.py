@@ -5,6 +5,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.plans import event_jobs, queue_jobs, topic_jobs
 
@@ -71,3 +72,17 @@ def test_tables_bucketed_by_user_join_without_a_shuffle(spark, small_dir):
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, event_jobs.attribute_purchases(spark, small_dir).collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_day_is_written_by_many_tasks(spark, out_dir, monkeypatch):
+    # Made-up lines of one day, read by four tasks.
+    monkeypatch.setattr("eventlake.session.WRITE_BYTES", 20_000)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    line = F.concat(F.lit('{"event":"login","user_id":'), F.col("id"), F.lit(',"email":"'), F.sha2(F.col("id").cast("string"), 256),
+                    F.lit('","ts":"2026-03-01T10:00:00Z"}'))
+    lines = spark.range(0, 4000, 1, 4).select(F.col("id").alias("line_id"), F.lit("f").alias("source_file"), F.col("id").alias("line_no"),
+                                              line.alias("line"), F.lit("2026-03-01 11:00:00").cast("timestamp").alias("landed_at"))
+    event_jobs.ingest_events(lines, out_dir, load="2026-03-01")
+    events = event_jobs.read_load(spark, out_dir, "2026-03-01")
+    assert events.count() == 4000 and len(events.inputFiles()) >= 4
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == before
