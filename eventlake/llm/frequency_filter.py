@@ -33,7 +33,8 @@ FREQUENT_WORDS = 1 << 20
 PROBES = 10
 #: Bits of the filter for each probe of an insertion, beyond the first: half of all bits are set then.
 FILL = 1 / math.log(2) - 1
-LEAST_BITS = 1 << 13
+#: The filter has at least two to this power bits in all, so that small corpora get exact levels.
+FILTER_BITS = 28
 COUNT_BYTES = 32 << 20
 PAIR_WEIGHT = 0.2
 
@@ -82,10 +83,10 @@ def _places(first: np.ndarray, step: np.ndarray, probe: int, size: int) -> np.nd
     return ((first + step * np.uint64(probe) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
 
-def filter_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A filter, as packed bits, that holds the level of each pair's count."""
+def filter_part(keys: np.ndarray, counts: np.ndarray, least: int = 8) -> np.ndarray:
+    """A filter of ``least`` bits or more, packed, that holds the level of each pair's count."""
     level = np.log2(counts).astype(np.int64) + 1
-    size = max(LEAST_BITS, math.ceil(PROBES * int(level.sum()) * (1 + FILL) / 8) * 8)
+    size = max(least, math.ceil(PROBES * int(level.sum()) * (1 + FILL) / 8) * 8)
     part = np.zeros(size, bool)
     for k in range(1, int(level.max(initial=0)) + 1):
         first, step = _steps(keys[level >= k], k)
@@ -142,7 +143,7 @@ def fit_pairs(docs: DataFrame) -> PairModel:
 
     def fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         word, n = _summed(joined(table["words"], np.uint64), joined(table["word_counts"], np.uint32))
-        part = filter_part(*_summed(joined(table["pairs"], np.uint32), joined(table["pair_counts"], np.uint32)))
+        part = filter_part(*_summed(joined(table["pairs"], np.uint32), joined(table["pair_counts"], np.uint32)), least=max(8, 1 << FILTER_BITS >> bits))
         frequent = np.zeros(len(word), bool)
         frequent[np.argsort(-n, kind="stable")[:FREQUENT_WORDS >> bits]] = True
         cells = [x.tobytes() for x in (word[frequent], n[frequent], word[~frequent], n[~frequent], part)]
