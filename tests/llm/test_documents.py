@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import random
 
 import numpy as np
@@ -15,6 +16,7 @@ from eventlake.llm import jobs
 from eventlake.llm.frequency_filter import filter_part, fit_pairs, pair_levels, score_texts
 from eventlake.llm.graded_quality import fit_grades, grade_texts
 from eventlake.llm.mixing import mix_sources
+from eventlake.llm.packed import bitmap, deal, marked
 from eventlake.llm.parity_join import BlockKeys, shingle_sets, similar_documents
 from eventlake.llm.repeated_lines import repeated_units, without_repeated_units
 from eventlake.llm.suffix_dedup import without_repeated_bytes
@@ -237,3 +239,14 @@ def test_empty_tables(docs):
     for result in (similar_documents(none), without_repeated_bytes(none), without_repeated_units(none), mix_sources(none, [1]),
                    score_texts(none, fit_pairs(none)), token_digests(none, path), grade_texts(none, fit_grades(none.withColumn("grade", F.lit(1)), 3))):
         assert result.count() == 0
+
+
+def test_a_sparse_bitmap_costs_the_driver_little(spark):
+    hashes = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 500, np.uint64))
+    buckets, cells = deal(hashes[::2], 5)
+    rows = spark.createDataFrame(list(zip(buckets.to_pylist(), cells.to_pylist())), "bucket int, hashes binary")
+    packed = pickle.dumps(bitmap(rows, 5, 28))
+    assert len(packed) < 1 << 17  # 32 MB when expanded
+    whole = pickle.loads(packed)
+    assert len(whole) == 1 << 25
+    assert marked(whole, hashes).tolist() == [True, False] * 250
